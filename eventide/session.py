@@ -44,3 +44,33 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/eventide/{purpose}/{uuid.uuid4().hex}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for the feed reader).
+
+    The package is zipped once per application into the shared folder and added with
+    ``addPyFile``, so executors fetch it from there.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "package")
+    local = target.removeprefix("file:")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "eventide.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("eventide", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)
