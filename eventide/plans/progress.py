@@ -275,3 +275,71 @@ def resume_plan(layout: DataFrame, log: DataFrame) -> DataFrame:
         F.when(a == "continue", F.col("_last.page_seq") + 1)
         .when(a == "start", F.lit(0).cast("long")).alias("next_page_seq"),
     )
+
+
+CHECKPOINT_COLUMNS = [
+    "run_id", "worker_id", "chunk_start_ts", "chunk_end_ts", "cursor", "last_ts",
+    "fetched_count", "inserted_count", "status", "updated_at",
+]
+
+
+def merge_checkpoints(checkpoints: DataFrame, log: DataFrame) -> DataFrame:
+    """Merge a deduplicated commit log into the checkpoint table, one row per chunk.
+
+    A chunk's new log rows are those committed after its checkpoint was saved (all
+    rows when it has none). Without new rows the checkpoint stays as it is; otherwise
+    counts add the new sums, the cursor is the last new row's, the position is the last
+    non-null new ``last_ts`` (else the saved one), the status turns 'completed' when a
+    new row is exhausted, and ``updated_at`` is the latest new commit. Merging the same
+    log again changes nothing.
+    """
+    keys = ["run_id", "chunk_id"]
+    cp = checkpoints.dropDuplicates(["run_id", "worker_id"]).withColumnRenamed("worker_id", "chunk_id")
+    saved = cp.select(*keys, F.col("updated_at").alias("_saved_at"))
+    rows = log.join(saved, keys, "left").where(
+        F.col("_saved_at").isNull() | (F.col("committed_at") > F.col("_saved_at"))
+    )
+    order = F.struct(*[F.col(c) for c in G.PAGE_ORDER])
+    new = rows.groupBy(*keys).agg(
+        F.max("chunk_start_ts").alias("_ns"), F.max("chunk_end_ts").alias("_ne"),
+        F.sum("fetched").alias("_nf"), F.sum("inserted").alias("_ni"),
+        F.max_by("next_cursor", order).alias("_nc"),
+        F.max_by("last_ts", F.when(F.col("last_ts").isNotNull(), order)).alias("_nl"),
+        F.bool_or("exhausted").alias("_nx"), F.max("committed_at").alias("_nu"),
+    )
+    both = cp.join(new, keys, "full")
+    has_new = F.col("_nu").isNotNull()
+
+    def pick(new_value, saved_value):
+        return F.when(has_new, new_value).otherwise(saved_value)
+
+    return both.select(
+        "run_id", F.col("chunk_id").alias("worker_id"),
+        F.coalesce("chunk_start_ts", "_ns").alias("chunk_start_ts"),
+        F.coalesce("chunk_end_ts", "_ne").alias("chunk_end_ts"),
+        pick(F.col("_nc"), F.col("cursor")).alias("cursor"),
+        pick(F.coalesce("_nl", "last_ts"), F.col("last_ts")).alias("last_ts"),
+        pick(F.coalesce("fetched_count", F.lit(0)) + F.col("_nf"), F.col("fetched_count")).alias("fetched_count"),
+        pick(F.coalesce("inserted_count", F.lit(0)) + F.col("_ni"), F.col("inserted_count")).alias("inserted_count"),
+        pick(F.when(F.col("_nx"), F.lit("completed")).otherwise(F.coalesce("status", F.lit("running"))),
+             F.col("status")).alias("status"),
+        pick(F.col("_nu"), F.col("updated_at")).alias("updated_at"),
+    )
+
+
+def checkpoint_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge commit log progress into a new version of the checkpoint table.
+
+    The merged table replaces the checkpoint table in the work area (written, then read
+    back); merging the same log into it again must leave it unchanged, which the job
+    verifies on the written table.
+    """
+    log = _log(spark, tables_dir)
+    out = session.new_work_dir(spark, "chunk_checkpoints")
+    merged = merge_checkpoints(landed.chunk_checkpoints(spark, tables_dir), log)
+    merged.select(*CHECKPOINT_COLUMNS).write.mode("overwrite").parquet(f"{out}/v=1")
+    table = spark.read.schema(landed.CHECKPOINTS_SCHEMA).parquet(f"{out}/v=1")
+    again = merge_checkpoints(table, log).select(*CHECKPOINT_COLUMNS)
+    if again.exceptAll(table.select(*CHECKPOINT_COLUMNS)).limit(1).count():
+        raise RuntimeError("merging the same log twice changed the checkpoint table")
+    return table.select(*CHECKPOINT_COLUMNS)
