@@ -116,4 +116,7 @@ def clip_at_boundary(events: DataFrame) -> DataFrame:
     )
     joined = join_null_safe(events, first_below, keys, "left")
     before_stop = F.col("_stop").isNull() | (F.struct("page_seq", "pos") < F.col("_stop"))
-    return joined.where(before_stop & (ts < F.col("chunk_end_ts"))).drop("_stop")
+    # Rows before the stop are at or above the start by construction; requiring known
+    # bounds keeps the result a subset of the plain range filter when a bound is missing.
+    inside = (ts >= F.col("chunk_start_ts")) & (ts < F.col("chunk_end_ts"))
+    return joined.where(before_stop & inside).drop("_stop")

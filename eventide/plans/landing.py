@@ -234,8 +234,9 @@ def out_of_range_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chunk: valid landed events above, inside and below the chunk's range."""
     ev = _valid(spark, tables_dir).where(F.col("run_id").isNotNull())
     ts = F.col("timestamp_ms")
-    above = ts >= F.col("chunk_end_ts")
-    below = ts < F.col("chunk_start_ts")
+    # A missing bound puts no row above or below it; such rows count as inside.
+    above = F.coalesce(ts >= F.col("chunk_end_ts"), F.lit(False))
+    below = F.coalesce(ts < F.col("chunk_start_ts"), F.lit(False))
     return ev.groupBy("run_id", "chunk_id").agg(
         F.count_if(above).alias("above"),
         F.count_if(~above & ~below).alias("inside"),

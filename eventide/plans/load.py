@@ -111,8 +111,10 @@ def quarantine(pages: DataFrame, stored_ids: DataFrame) -> DataFrame:
         .when(F.col("event_id").isNull(), F.lit("no_string_id"))
         .when(F.col("event_id") == "", F.lit("empty_id"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(has_run & (ts >= F.col("chunk_end_ts")), F.lit("above_chunk"))
-        .when(has_run & (ts < F.col("chunk_start_ts")), F.lit("below_chunk"))
+        # A missing bound holds no event: the load drops such items, so they are
+        # quarantined as outside that side of the chunk.
+        .when(has_run & F.coalesce(ts >= F.col("chunk_end_ts"), F.lit(True)), F.lit("above_chunk"))
+        .when(has_run & F.coalesce(ts < F.col("chunk_start_ts"), F.lit(True)), F.lit("below_chunk"))
     )
     checked = checked.withColumn("_early", early)
     kept = checked.where(F.col("_early").isNull())
