@@ -80,22 +80,37 @@ def explode_items(norm_pages: DataFrame) -> DataFrame:
     return norm_pages.select(*keep, F.posexplode("items").alias("pos", "item"))
 
 
+def _facts(x: Column) -> Column:
+    """Per-item facts computed once, inside the page's array: the item, whether it is
+    fetched (an object with a string id), the id and the normalised time."""
+    id_v = J.field(x, "$.id")
+    return F.struct(
+        x.alias("item"),
+        (J.kind(id_v) == "STRING").alias("fetched"),
+        F.try_variant_get(id_v, "$", "string").alias("event_id"),
+        normalize_timestamp(J.field(x, "$.timestamp")).alias("timestamp_ms"),
+    )
+
+
 def explode_events(norm_pages: DataFrame) -> DataFrame:
     """Fetched items: objects whose ``id`` is a JSON string (the empty string included).
 
     pos keeps the index in the page's array over all items, fetched or not. The id is
-    kept exactly as given.
+    kept exactly as given. Each item's id and normalised time are computed in the same
+    pass (inside the array, before the explode), so later filters on them read a
+    column instead of evaluating the parse again.
     """
-    items = explode_items(norm_pages)
-    id_v = J.field("item", "$.id")
-    return (
-        items.where(J.kind(id_v) == "STRING")
-        .withColumn("event_id", F.try_variant_get(id_v, "$", "string"))
+    keep = [c for c in norm_pages.columns if c != "items"]
+    exploded = norm_pages.select(*keep, F.posexplode(F.transform("items", _facts)).alias("pos", "_f"))
+    return exploded.where(F.col("_f.fetched")).select(
+        *keep, "pos", "_f.item", "_f.event_id", "_f.timestamp_ms"
     )
 
 
 def with_timestamps(events: DataFrame) -> DataFrame:
     """Add the item's raw timestamp normalised to epoch milliseconds (null if invalid)."""
+    if "timestamp_ms" in events.columns:
+        return events
     return events.withColumn("timestamp_ms", normalize_timestamp(J.field("item", "$.timestamp")))
 
 
