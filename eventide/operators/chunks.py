@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import join_null_safe
+from eventide.operators.sizing import broadcast_if_small
 
 
 def chunk_start(lo: Column, hi: Column, n: Column, i: Column) -> Column:
@@ -114,7 +115,9 @@ def clip_at_boundary(events: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.min(F.struct("page_seq", "pos")).alias("_stop"))
     )
-    joined = join_null_safe(events, first_below, keys, "left")
+    # One row per chunk: broadcast it so the events are not shuffled by chunk, where a
+    # hot chunk would land in a single task.
+    joined = join_null_safe(events, broadcast_if_small(first_below), keys, "left")
     before_stop = F.col("_stop").isNull() | (F.struct("page_seq", "pos") < F.col("_stop"))
     # Rows before the stop are at or above the start by construction; requiring known
     # bounds keeps the result a subset of the plain range filter when a bound is missing.
