@@ -89,7 +89,7 @@ def progress_log_stream(spark: SparkSession, log_path: str, out: str, checkpoint
 
     Replayed log rows are dropped by a stateful ``dropDuplicates`` on batch_id, which
     remembers batch ids across triggers and restarts. Each trigger appends its new log
-    rows to ``out/log`` and rewrites the progress of the chunks it touched into a new
+    rows to ``out/log`` (by chunk) and rewrites the progress of the chunks it touched into a new
     snapshot ``out/progress/epoch=N``, carrying the other chunks over from the snapshot
     before. The latest epoch is the current progress table.
     """
@@ -101,10 +101,11 @@ def progress_log_stream(spark: SparkSession, log_path: str, out: str, checkpoint
     keys = ["run_id", "chunk_id"]
 
     def update(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/log/epoch={epoch}")
-        all_log = spark.read.schema(COMMIT_LOG_SCHEMA).parquet(f"{out}/log")
-        touched = spark.read.schema(COMMIT_LOG_SCHEMA).parquet(f"{out}/log/epoch={epoch}") \
-            .select(*keys).distinct()
+        # The accumulated log is partitioned by chunk, so recomputing the chunks this
+        # trigger touched reads only their folders (dynamic partition pruning).
+        batch.write.mode("overwrite").partitionBy(*keys).parquet(f"{out}/log/epoch={epoch}")
+        all_log = spark.read.schema(COMMIT_LOG_SCHEMA + ", epoch long").parquet(f"{out}/log")
+        touched = all_log.where(F.col("epoch") == epoch).select(*keys).distinct()
         fresh = G.chunk_progress(all_log.join(touched, keys, "left_semi"))
         previous = latest_progress(spark, out, before=epoch)
         carried = fresh if previous is None else previous.join(touched, keys, "left_anti").unionByName(fresh)
