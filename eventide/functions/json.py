@@ -79,3 +79,18 @@ def number_value(v: Column | str) -> Column:
 
 def string_at(v: Column | str, path: str) -> Column:
     return string_value(field(v, path))
+
+
+def floor_number(v: Column | str) -> Column:
+    """Floor of a JSON number as decimal(38,0); null for non-numbers and values that do
+    not fit. Doubles (numbers written with an exponent) floor exactly as doubles while
+    they fit a long; decimal literals floor exactly as decimals of up to 18 fractional
+    digits."""
+    k = kind(v)
+    dbl = F.try_variant_get(col_(v), "$", "double")
+    exact = F.try_variant_get(col_(v), "$", "decimal(38,18)")
+    return (
+        F.when(k.isin(*FLOAT_KINDS),
+               F.when(F.abs(dbl) < F.lit(9.2e18), F.floor(dbl).cast("decimal(38,0)")))
+        .when(is_number(k), F.floor(exact).cast("decimal(38,0)"))
+    )

@@ -52,7 +52,7 @@ def normalize_timestamp(raw: Column | str) -> Column:
     s = F.try_variant_get(v, "$", "string")
     digits = s.rlike(r"^[0-9]+$")
     return (
-        F.when(J.is_number(k), ms_from_number(_exact_number(v)))
+        F.when(J.is_number(k), ms_from_number(J.floor_number(v)))
         .when((k == "STRING") & digits, ms_from_number(s.try_cast("decimal(38,0)")))
         .when((k == "STRING") & (s != ""), ms_from_text(s))
     )

@@ -42,16 +42,20 @@ def chunk_layout(runs: DataFrame, lo: str = "range_lo", hi: str = "range_hi",
 def chunk_of(ts: Column, lo: Column, hi: Column, n: Column) -> Column:
     """Chunk index of ``ts`` judged on the real bounds (null outside ``[lo, hi]``).
 
-    The arithmetic estimate ``floor((ts - lo) / width)`` can be one off at a boundary
-    (1333 in (1000, 2000, 3) belongs to chunk 1), so it is corrected against the bounds
-    of the estimated chunk. This needs no join with the layout.
+    The chunk is the last one whose start is at or below ``ts`` (when the width is
+    below 1 some chunks are empty). Its index is estimated as
+    ``ceil((ts + 1 - lo) / width) - 1`` and corrected by one against the bounds,
+    because floating point can put the estimate one off at a boundary (1333 in
+    (1000, 2000, 3) belongs to chunk 1). This needs no join with the layout.
     """
     width = (hi - lo).cast("double") / n.cast("double")
-    est = F.floor((ts - lo).cast("double") / width).cast("long")
+    est = (F.ceil((ts - lo + 1).cast("double") / width) - 1).cast("long")
     est = F.greatest(F.lit(0).cast("long"), F.least(est, (n - 1).cast("long")))
-    start = chunk_start(lo, hi, n, est)
-    end = chunk_end(lo, hi, n, est)
-    idx = F.when(ts < start, est - 1).when(ts >= end, est + 1).otherwise(est)
+    idx = (
+        F.when(chunk_start(lo, hi, n, est) > ts, est - 1)
+        .when((est < n - 1) & (chunk_start(lo, hi, n, est + 1) <= ts), est + 1)
+        .otherwise(est)
+    )
     return F.when((ts >= lo) & (ts <= hi) & (n >= 1), idx.cast("int"))
 
 
