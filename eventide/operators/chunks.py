@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import join_null_safe
-from eventide.operators.sizing import broadcast_if_small
+from eventide.operators.sizing import broadcast_if_bounded, broadcast_if_small
 
 
 def chunk_start(lo: Column, hi: Column, n: Column, i: Column) -> Column:
@@ -104,13 +104,15 @@ def filter_range(events: DataFrame, start: int | None = None, end: int | None =
     )
 
 
-def clip_at_boundary(events: DataFrame) -> DataFrame:
+def clip_at_boundary(events: DataFrame, chunk_keys: DataFrame | None = None) -> DataFrame:
     """Take-while per chunk in fetch order ``(page_seq, pos)``.
 
     Rows at or above the chunk end are skipped; the first row below the chunk start and
     every later row of that chunk are discarded. Instead of a window over each chunk
     (one task per chunk), the first row below the start is found with a map-side
     combined aggregate and joined back, so a hot chunk spreads over many tasks.
+    ``chunk_keys`` (the distinct (run_id, chunk_id) of the input pages, cheap to count)
+    bounds the size of that per-chunk table before it is broadcast.
     """
     keys = ["run_id", "chunk_id"]
     ts = F.col("timestamp_ms")
@@ -121,7 +123,9 @@ def clip_at_boundary(events: DataFrame) -> DataFrame:
     )
     # One row per chunk: broadcast it so the events are not shuffled by chunk, where a
     # hot chunk would land in a single task.
-    joined = join_null_safe(events, broadcast_if_small(first_below), keys, "left")
+    stops = (broadcast_if_small(first_below) if chunk_keys is None
+             else broadcast_if_bounded(first_below, chunk_keys))
+    joined = join_null_safe(events, stops, keys, "left")
     before_stop = F.col("_stop").isNull() | (F.struct("page_seq", "pos") < F.col("_stop"))
     # Rows before the stop are at or above the start by construction; requiring known
     # bounds keeps the result a subset of the plain range filter when a bound is missing.

@@ -18,3 +18,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_if_bounded(df: DataFrame, bound: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` when ``bound``, a cheap table with at least as many
+    rows as ``df`` can have, has at most ``max_rows`` rows. Counting the bound instead
+    of ``df`` avoids computing ``df`` twice."""
+    if bound.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

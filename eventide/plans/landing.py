@@ -78,10 +78,15 @@ def filter_range(spark: SparkSession, tables_dir: str, start: int | None = None,
     )
 
 
+def _chunk_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (run_id, chunk_id) of the landed pages, read from two columns only."""
+    return landed.feed_pages(spark, tables_dir).select("run_id", "chunk_id").distinct()
+
+
 def clip_at_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chunk, valid events in fetch order up to the first one below the chunk."""
     ev = _valid(spark, tables_dir).where(F.col("run_id").isNotNull())
-    return C.clip_at_boundary(ev).select(
+    return C.clip_at_boundary(ev, _chunk_keys(spark, tables_dir)).select(
         "run_id", "chunk_id", "page_id", "pos", "event_id", "timestamp_ms"
     )
 
@@ -220,7 +225,8 @@ def early_stop_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ["run_id", "chunk_id"]
     chunks_with_events = ev.select(*keys).distinct()
     filt = C.filter_range(ev).groupBy(*keys).agg(F.count(F.lit(1)).alias("kept_filter"))
-    clip = C.clip_at_boundary(ev).groupBy(*keys).agg(F.count(F.lit(1)).alias("kept_clip"))
+    clip = C.clip_at_boundary(ev, _chunk_keys(spark, tables_dir)).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("kept_clip"))
     out = ordered.join_null_safe(chunks_with_events, filt, keys, "left")
     out = ordered.join_null_safe(out, clip, keys, "left")
     return out.select(
