@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import session
+from eventide.functions import json as J
+from eventide.functions.timestamps import normalize_timestamp
 from eventide.operators import chunks as C
 from eventide.operators import dedupe as D
 from eventide.operators import ordered
@@ -76,48 +78,65 @@ def append_events(spark: SparkSession, tables_dir: str, batch_run: str = DEFAULT
     return base.unionByName(marked)
 
 
-def quarantine(pages: DataFrame, stored_ids: DataFrame) -> DataFrame:
+QUARANTINE_STAGE_SCHEMA = (
+    "page_id long, run_id string, chunk_id int, fetched_at timestamp, pos int, reason string, "
+    "raw string, event_id string, kind string"
+)
+
+
+def quarantine(pages: DataFrame, stored_ids: DataFrame, work: str) -> DataFrame:
     """Every landed page or item a load rejects, with its reason and raw JSON text.
 
     Page rows (pos null): 'http_error' for a status other than 200, 'bad_body' for an
     unrecognised envelope. Item rows of usable pages, first rule wins: 'not_object',
     'no_string_id', 'empty_id', 'bad_timestamp', 'above_chunk' / 'below_chunk' (pages
     with a run), 'repeat' (not the copy the load keeps), 'stored' (id already stored).
+
+    Bodies are parsed once: page rows and every item of usable pages are staged under
+    ``work`` in one job, and the reasons that need other rows (repeats, stored ids) are
+    computed from the staged items.
     """
+    spark = pages.sparkSession
     norm = P.normalize_pages(P.distinct_pages(pages.withColumn("_body", F.col("body"))))
+    status_ok = F.col("http_status") == 200
     page_reason = (
-        F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_error"))
+        F.when(F.col("http_status").isNull() | ~status_ok, F.lit("http_error"))
         .when(F.col("shape") == "invalid", F.lit("bad_body"))
     )
-    page_rows = norm.where(page_reason.isNotNull()).select(
-        "page_id", F.lit(None).cast("int").alias("pos"), page_reason.alias("reason"),
-        F.col("_body").alias("raw"),
-    )
-    usable = norm.where((F.col("http_status") == 200) & (F.col("shape") != "invalid")).drop("_body")
-    items = P.explode_items(usable)
-    item = F.col("item")
-    id_v = F.try_variant_get(item, "$.id", "variant")
-    is_object = F.schema_of_variant(item).startswith("OBJECT")
-    has_string_id = F.schema_of_variant(id_v) == "STRING"
-    checked = (
-        items.withColumn("event_id", F.when(has_string_id, F.try_variant_get(id_v, "$", "string")))
-        .withColumn("_obj", is_object)
-    )
-    checked = P.with_timestamps(checked)
-    ts = F.col("timestamp_ms")
+    start, end = F.col("chunk_start_ts"), F.col("chunk_end_ts")
     has_run = F.col("run_id").isNotNull()
-    early = (
-        F.when(~F.col("_obj"), F.lit("not_object"))
-        .when(F.col("event_id").isNull(), F.lit("no_string_id"))
-        .when(F.col("event_id") == "", F.lit("empty_id"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        # A missing bound holds no event: the load drops such items, so they are
-        # quarantined as outside that side of the chunk.
-        .when(has_run & F.coalesce(ts >= F.col("chunk_end_ts"), F.lit(True)), F.lit("above_chunk"))
-        .when(has_run & F.coalesce(ts < F.col("chunk_start_ts"), F.lit(True)), F.lit("below_chunk"))
-    )
-    checked = checked.withColumn("_early", early)
-    kept = checked.where(F.col("_early").isNull())
+
+    def item_row(x: Column, i: Column) -> Column:
+        raw = F.to_json(x)
+        id_v = J.field(x, "$.id")
+        eid = F.when(J.kind(id_v) == "STRING", F.try_variant_get(id_v, "$", "string"))
+        ts = normalize_timestamp(J.field(x, "$.timestamp"))
+        reason = (
+            F.when(~raw.startswith("{"), F.lit("not_object"))
+            .when(eid.isNull(), F.lit("no_string_id"))
+            .when(eid == "", F.lit("empty_id"))
+            .when(ts.isNull(), F.lit("bad_timestamp"))
+            # A missing bound holds no event: the load drops such items, so they are
+            # quarantined as outside that side of the chunk.
+            .when(has_run & F.coalesce(ts >= end, F.lit(True)), F.lit("above_chunk"))
+            .when(has_run & F.coalesce(ts < start, F.lit(True)), F.lit("below_chunk"))
+        )
+        return F.struct(F.lit("item").alias("kind"), i.alias("pos"), reason.alias("reason"),
+                        raw.alias("raw"), eid.alias("event_id"))
+
+    page_row = F.struct(F.lit("page").alias("kind"), F.lit(None).cast("int").alias("pos"),
+                        page_reason.alias("reason"), F.col("_body").alias("raw"),
+                        F.lit(None).cast("string").alias("event_id"))
+    usable = status_ok & (F.col("shape") != "invalid")
+    rows = F.when(usable, F.transform("items", item_row)).otherwise(F.array(page_row))
+    staged_path = f"{work}/stage"
+    (norm.select("page_id", "run_id", "chunk_id", "fetched_at", F.explode(rows).alias("_r"))
+     .select("page_id", "run_id", "chunk_id", "fetched_at", "_r.*")
+     .write.mode("overwrite").partitionBy("kind").parquet(staged_path))
+    staged = spark.read.schema(QUARANTINE_STAGE_SCHEMA).parquet(staged_path)
+    page_rows = staged.where((F.col("kind") == "page") & F.col("reason").isNotNull())
+    items = staged.where(F.col("kind") == "item")
+    kept = items.where(F.col("reason").isNull())
     winners = D.dedupe_events(kept, carry=()).select(
         "event_id", F.col("page_id").alias("_wp"), F.col("pos").alias("_wpos")
     )
@@ -129,11 +148,9 @@ def quarantine(pages: DataFrame, stored_ids: DataFrame) -> DataFrame:
         ).when(F.col("_stored"), F.lit("stored")))
         .where(F.col("reason").isNotNull())
     )
-    early_rows = checked.where(F.col("_early").isNotNull()).withColumn("reason", F.col("_early"))
-    item_rows = early_rows.unionByName(late.select(*early_rows.columns)).select(
-        "page_id", "pos", "reason", F.to_json("item").alias("raw")
-    )
-    return page_rows.unionByName(item_rows)
+    cols = ["page_id", "pos", "reason", "raw"]
+    early = items.where(F.col("reason").isNotNull())
+    return page_rows.select(*cols).unionByName(early.select(*cols)).unionByName(late.select(*cols))
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,18 +159,19 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rejects per reason, the job report, are the table grouped by reason.
     """
     session.prepare(spark)
-    out = session.new_work_dir(spark, "quarantine")
+    work = session.new_work_dir(spark, "quarantine")
     rejects = quarantine(landed.feed_pages(spark, tables_dir),
-                         landed.event_store(spark, tables_dir).select("event_id"))
-    rejects.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+                         landed.event_store(spark, tables_dir).select("event_id"), work)
+    rejects.write.mode("overwrite").parquet(f"{work}/table")
+    return spark.read.parquet(f"{work}/table")
 
 
 def reject_reasons_by_chunk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected items per run, chunk and reason (null run and chunk form a group)."""
     session.prepare(spark)
     pages = landed.feed_pages(spark, tables_dir)
-    rejects = quarantine(pages, landed.event_store(spark, tables_dir).select("event_id"))
+    work = session.new_work_dir(spark, "reject_reasons")
+    rejects = quarantine(pages, landed.event_store(spark, tables_dir).select("event_id"), work)
     chunk_of_page = P.distinct_pages(pages.select("page_id", "run_id", "chunk_id"))
     items = rejects.where(F.col("pos").isNotNull()).join(chunk_of_page, "page_id")
     return items.groupBy("run_id", "chunk_id", "reason").agg(F.count(F.lit(1)).alias("items"))
