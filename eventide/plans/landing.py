@@ -25,17 +25,23 @@ DEFAULT_HI = 1769900000000
 DEFAULT_CHUNKS = 8
 
 
-def _norm(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _norm(spark: SparkSession, tables_dir: str, copies_matter: bool = True) -> DataFrame:
+    """Normalised landed pages. Rows that share a page_id are exact copies; reports
+    built only from distinct ids, least or greatest values, or first arrivals give the
+    same answer with them, so they skip the shuffle that removes copies
+    (``copies_matter=False``)."""
     session.prepare(spark)
-    return P.normalize_pages(P.distinct_pages(landed.feed_pages(spark, tables_dir)))
+    pages = landed.feed_pages(spark, tables_dir)
+    return P.normalize_pages(P.distinct_pages(pages) if copies_matter else pages)
 
 
-def _fetched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.explode_events(_norm(spark, tables_dir))
+def _fetched(spark: SparkSession, tables_dir: str, copies_matter: bool = True) -> DataFrame:
+    return P.explode_events(_norm(spark, tables_dir, copies_matter))
 
 
-def _valid(spark: SparkSession, tables_dir: str, payload: bool = False) -> DataFrame:
-    return P.to_events(_fetched(spark, tables_dir), payload=payload)
+def _valid(spark: SparkSession, tables_dir: str, payload: bool = False,
+           copies_matter: bool = True) -> DataFrame:
+    return P.to_events(_fetched(spark, tables_dir, copies_matter), payload=payload)
 
 
 def normalize_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +117,7 @@ def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated landed events whose id the event store does not hold yet."""
-    winners = D.dedupe_events(_valid(spark, tables_dir), carry=("timestamp_ms",))
+    winners = D.dedupe_events(_valid(spark, tables_dir, copies_matter=False), carry=("timestamp_ms",))
     stored = landed.event_store(spark, tables_dir).select("event_id")
     return D.new_events(winners, stored).select("event_id", "page_id", "pos", "timestamp_ms")
 
@@ -196,7 +202,7 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conflicting_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids whose feed copies and stored row disagree on time, and the time a load keeps."""
-    ev = _valid(spark, tables_dir)
+    ev = _valid(spark, tables_dir, copies_matter=False)
     feed = ev.groupBy("event_id").agg(
         F.min("timestamp_ms").alias("f_min"),
         F.max("timestamp_ms").alias("f_max"),
@@ -272,7 +278,7 @@ def page_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: the greatest total the feed reports against distinct valid ids landed."""
-    norm = _norm(spark, tables_dir)
+    norm = _norm(spark, tables_dir, copies_matter=False)
     reported = norm.groupBy("run_id").agg(F.max("total").alias("reported_total"))
     ids = (
         P.to_events(P.explode_events(norm), payload=False)
@@ -291,13 +297,13 @@ def feed_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_ids_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: approximate distinct valid event ids (HyperLogLog++, 1% target error)."""
-    ev = _valid(spark, tables_dir)
+    ev = _valid(spark, tables_dir, copies_matter=False)
     return ev.groupBy("run_id").agg(F.approx_count_distinct("event_id", 0.01).alias("approx_ids"))
 
 
 def discover_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time range and distinct events of the feed's valid events and of the store."""
-    ev = _valid(spark, tables_dir)
+    ev = _valid(spark, tables_dir, copies_matter=False)
     feed = ev.agg(
         F.min("timestamp_ms").alias("min_ts"), F.max("timestamp_ms").alias("max_ts"),
         F.count_distinct("event_id").alias("events"),
@@ -316,7 +322,7 @@ def chunk_event_summary(spark: SparkSession, tables_dir: str, lo: int = DEFAULT_
     Each deduplicated event gets its chunk arithmetically (no join), events are counted
     per chunk, and the n-row layout supplies empty chunks.
     """
-    winners = D.dedupe_events(_valid(spark, tables_dir), carry=("timestamp_ms",))
+    winners = D.dedupe_events(_valid(spark, tables_dir, copies_matter=False), carry=("timestamp_ms",))
     ts = F.col("timestamp_ms")
     labelled = winners.withColumn(
         "chunk_id", C.chunk_of(ts, F.lit(lo).cast("long"), F.lit(hi).cast("long"), F.lit(n))

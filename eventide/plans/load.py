@@ -180,7 +180,10 @@ def reject_reasons_by_chunk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_to_store_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: distinct ids a load keeps, how many the store already has, how many are new."""
     session.prepare(spark)
-    usable = P.loadable_pages(landed.feed_pages(spark, tables_dir))
+    # Only distinct ids are counted, which exact page copies cannot change, so the
+    # copies are not removed first (that would shuffle every body).
+    pages = landed.feed_pages(spark, tables_dir)
+    usable = P.normalize_pages(pages).where((F.col("http_status") == 200) & (F.col("shape") != "invalid"))
     kept = P.to_events(P.explode_events(usable), payload=False).where(P.in_chunk())
     ids = kept.select("run_id", "event_id").distinct()
     stored = landed.event_store(spark, tables_dir).select("event_id").withColumn("_s", F.lit(1))
