@@ -33,20 +33,38 @@ def test_append_is_idempotent_and_keeps_stored_rows(spark):
 
 
 def test_replaying_a_batch_after_a_crash_changes_nothing(spark):
-    tables = data_dir("sf0.01")
-    st = S.EventStore(spark, fresh("store-"), base=landed.table_path(tables, "event_store"))
+    tables = data_dir("odd")
     pages = landed.feed_pages(spark, tables)
-    # A crash after the data write and before the log write leaves batch 0 invisible.
-    pages_stub = pages.limit(0)
-    S.load_pages(st, pages_stub, 0)
-    fetched, inserted = S.load_pages(st, pages, 1)
-    assert inserted > 0
-    again_fetched, again = S.load_pages(st, pages, 1)
-    assert (again_fetched, again) == (fetched, inserted)
-    assert S.load_pages(st, pages, 2)[1] == 0
+    clean = S.EventStore(spark, fresh("store-"), base=landed.table_path(tables, "event_store"))
+    expected = S.load_pages(clean, pages, 0)
+    st = S.EventStore(spark, fresh("store-"), base=landed.table_path(tables, "event_store"))
+    # A crash after the data write of batch 0 and before its log write: the rows are on
+    # storage but no log row commits them, so readers do not see them.
+    _, kept = S.stage_pages(pages, f"{st.path}/stage/batch_id=0")
+    kept.select("event_id", "timestamp_ms", "payload", "page_id", F.current_timestamp().alias("ingested_at")) \
+        .write.mode("overwrite").parquet(f"{st.data_path}/batch_id=0")
+    assert st.appended().count() == 0
+    # The restarted load replays batch 0 and ends where a clean load ends.
+    assert S.load_pages(st, pages, 0) == expected
+    assert {r.event_id for r in st.appended().collect()} == {r.event_id for r in clean.appended().collect()}
+    assert S.load_pages(st, pages, 1)[1] == 0
     assert st.appended().groupBy("event_id").count().where("count > 1").count() == 0
-    logged = st.log().agg(F.sum("inserted")).first()[0]
-    assert logged == st.appended().count()
+    assert st.log().agg(F.sum("inserted")).first()[0] == st.appended().count()
+
+
+def test_a_changed_layout_scans_again(spark):
+    from eventide.operators import chunks as C
+
+    tables = data_dir("sf0.01")
+    log = progress._log(spark, tables).select(
+        "run_id", "chunk_id", "page_seq", "committed_at", "batch_id", "next_cursor", "last_ts", "exhausted")
+    runs = landed.ingest_runs(spark, tables)
+    # A new layout is a new run: none of the old progress applies to it.
+    changed = runs.limit(1).withColumn("run_id", F.lit("new-layout")).withColumn("chunk_count", F.lit(5))
+    plan = progress.resume_plan(C.chunk_layout(changed).select(
+        "run_id", "chunk_id", "chunk_start_ts", "chunk_end_ts"), log).collect()
+    assert len(plan) == 5 and {r.action for r in plan} == {"start"}
+    assert all(r.resume_ts == r.chunk_end_ts and r.next_page_seq == 0 for r in plan)
 
 
 def _split_landing(tables, parts):
