@@ -7,6 +7,7 @@ and returns what it wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from eventide.operators import store as S
 from eventide.operators.sizing import broadcast_if_small
 from eventide.sources import landed
 
+log = logging.getLogger(__name__)
+
 # Run whose landed pages the append example loads by default.
 DEFAULT_BATCH_RUN = "r-20260203-a"
 # Pages fetched at or after this time count as not yet loaded by the incremental load.
@@ -40,7 +43,9 @@ def backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store_for(spark, tables_dir, "backfill_load")
     pages = landed.feed_pages(spark, tables_dir)
     batch = store.next_batch_id()
-    S.load_pages(store, pages, batch)
+    fetched, inserted = S.load_pages(store, pages, batch)
+    log.info("backfill batch %d into %s: %d items fetched, %d rows inserted",
+             batch, store.path, fetched, inserted)
     return S.batch_rows(store, batch)
 
 
@@ -53,7 +58,9 @@ def incremental_load(spark: SparkSession, tables_dir: str, since: str = DEFAULT_
     since_ts = dt.datetime.fromisoformat(since.replace("Z", "+00:00"))
     pages = landed.feed_pages(spark, tables_dir).where(F.col("fetched_at") >= F.lit(since_ts))
     batch = store.next_batch_id()
-    S.load_pages(store, pages, batch)
+    fetched, inserted = S.load_pages(store, pages, batch)
+    log.info("incremental batch %d since %s: %d items fetched, %d rows inserted",
+             batch, since, fetched, inserted)
     return S.batch_rows(store, batch)
 
 
@@ -70,7 +77,8 @@ def append_events(spark: SparkSession, tables_dir: str, batch_run: str = DEFAULT
         "event_id", "timestamp_ms", "payload"
     )
     batch = store.next_batch_id()
-    store.append(winners, batch)
+    inserted = store.append(winners, batch)
+    log.info("appended batch %d of run %s: %d rows inserted", batch, batch_run, inserted)
     marked = store.appended().select(
         "event_id", "timestamp_ms", (F.col("batch_id") == batch).alias("is_new")
     )
@@ -163,7 +171,11 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = quarantine(landed.feed_pages(spark, tables_dir),
                          landed.event_store(spark, tables_dir).select("event_id"), work)
     rejects.write.mode("overwrite").parquet(f"{work}/table")
-    return spark.read.parquet(f"{work}/table")
+    table = spark.read.parquet(f"{work}/table")
+    # One row per reason: the job report of what was rejected and why.
+    report = {r.reason: r.n for r in table.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    log.info("quarantined in %s: %s", work, report)
+    return table
 
 
 def reject_reasons_by_chunk(spark: SparkSession, tables_dir: str) -> DataFrame:
