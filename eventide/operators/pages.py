@@ -146,9 +146,12 @@ def landed_events(feed_pages: DataFrame, payload: bool = True) -> DataFrame:
 
 
 def loadable_pages(feed_pages: DataFrame) -> DataFrame:
-    """Distinct pages that a load reads: status 200 with a recognised envelope."""
-    norm = normalize_pages(distinct_pages(feed_pages))
-    return norm.where((F.col("http_status") == 200) & (F.col("shape") != "invalid"))
+    """Distinct pages that a load reads: status 200 with a recognised envelope.
+
+    The status test runs before copies are removed (copies agree on it), so error pages
+    never enter the shuffle."""
+    norm = normalize_pages(distinct_pages(feed_pages.where(F.col("http_status") == 200)))
+    return norm.where(F.col("shape") != "invalid")
 
 
 def in_chunk(ts: Column | None = None) -> Column:

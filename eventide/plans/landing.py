@@ -25,23 +25,29 @@ DEFAULT_HI = 1769900000000
 DEFAULT_CHUNKS = 8
 
 
-def _norm(spark: SparkSession, tables_dir: str, copies_matter: bool = True) -> DataFrame:
+def _norm(spark: SparkSession, tables_dir: str, copies_matter: bool = True,
+          where=None) -> DataFrame:
     """Normalised landed pages. Rows that share a page_id are exact copies; reports
     built only from distinct ids, least or greatest values, or first arrivals give the
     same answer with them, so they skip the shuffle that removes copies
-    (``copies_matter=False``)."""
+    (``copies_matter=False``). ``where``, a predicate on page columns, is applied before
+    copies are removed (copies agree on it), so it reaches the scan and shrinks the
+    shuffle."""
     session.prepare(spark)
     pages = landed.feed_pages(spark, tables_dir)
+    if where is not None:
+        pages = pages.where(where)
     return P.normalize_pages(P.distinct_pages(pages) if copies_matter else pages)
 
 
-def _fetched(spark: SparkSession, tables_dir: str, copies_matter: bool = True) -> DataFrame:
-    return P.explode_events(_norm(spark, tables_dir, copies_matter))
+def _fetched(spark: SparkSession, tables_dir: str, copies_matter: bool = True,
+             where=None) -> DataFrame:
+    return P.explode_events(_norm(spark, tables_dir, copies_matter, where))
 
 
 def _valid(spark: SparkSession, tables_dir: str, payload: bool = False,
-           copies_matter: bool = True) -> DataFrame:
-    return P.to_events(_fetched(spark, tables_dir, copies_matter), payload=payload)
+           copies_matter: bool = True, where=None) -> DataFrame:
+    return P.to_events(_fetched(spark, tables_dir, copies_matter, where), payload=payload)
 
 
 def normalize_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +84,7 @@ def to_events_with_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_range(spark: SparkSession, tables_dir: str, start: int | None = None,
                  end: int | None = None) -> DataFrame:
     """Valid events of run pages inside ``[start, end)`` or their page's own chunk."""
-    ev = _valid(spark, tables_dir).where(F.col("run_id").isNotNull())
+    ev = _valid(spark, tables_dir, where=F.col("run_id").isNotNull())
     return C.filter_range(ev, start, end).select(
         "page_id", "pos", "event_id", "timestamp_ms", "range_start", "range_end"
     )
@@ -91,7 +97,7 @@ def _chunk_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clip_at_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chunk, valid events in fetch order up to the first one below the chunk."""
-    ev = _valid(spark, tables_dir).where(F.col("run_id").isNotNull())
+    ev = _valid(spark, tables_dir, where=F.col("run_id").isNotNull())
     return C.clip_at_boundary(ev, _chunk_keys(spark, tables_dir)).select(
         "run_id", "chunk_id", "page_id", "pos", "event_id", "timestamp_ms"
     )
@@ -99,9 +105,7 @@ def clip_at_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per status-200 run page: fetched, valid, in-range counts and end-of-chunk flag."""
-    norm = _norm(spark, tables_dir).where(
-        F.col("run_id").isNotNull() & (F.col("http_status") == 200)
-    )
+    norm = _norm(spark, tables_dir, where=F.col("run_id").isNotNull() & (F.col("http_status") == 200))
     return P.page_stats(norm).select(
         "page_id", "run_id", "chunk_id", "page_seq", "fetched", "valid", "in_range",
         "min_valid_ts", "ends_chunk",
@@ -172,8 +176,8 @@ def _previous_page(pages: DataFrame, cols: list[str]) -> DataFrame:
 
 def page_chain_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable pages whose request cursor differs from the cursor the page before handed out."""
-    usable = _norm(spark, tables_dir).where(
-        F.col("run_id").isNotNull() & (F.col("http_status") == 200) & (F.col("shape") != "invalid")
+    usable = _norm(spark, tables_dir, where=F.col("run_id").isNotNull() & (F.col("http_status") == 200)).where(
+        F.col("shape") != "invalid"
     ).select("page_id", "run_id", "chunk_id", "page_seq", "request_cursor", "next_cursor")
     chained = _previous_page(usable, ["page_id", "next_cursor"])
     breaks = F.col("prev_next_cursor").isNotNull() & (
@@ -227,7 +231,7 @@ def conflicting_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def early_stop_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chunk: in-range events kept by a range filter, by a stop at the first row
     below the chunk, and the difference."""
-    ev = _valid(spark, tables_dir).where(F.col("run_id").isNotNull())
+    ev = _valid(spark, tables_dir, where=F.col("run_id").isNotNull())
     keys = ["run_id", "chunk_id"]
     chunks_with_events = ev.select(*keys).distinct()
     filt = C.filter_range(ev).groupBy(*keys).agg(F.count(F.lit(1)).alias("kept_filter"))
@@ -244,7 +248,7 @@ def early_stop_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_range_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chunk: valid landed events above, inside and below the chunk's range."""
-    ev = _valid(spark, tables_dir).where(F.col("run_id").isNotNull())
+    ev = _valid(spark, tables_dir, where=F.col("run_id").isNotNull())
     ts = F.col("timestamp_ms")
     # A missing bound puts no row above or below it; such rows count as inside.
     above = F.coalesce(ts >= F.col("chunk_end_ts"), F.lit(False))
@@ -258,8 +262,8 @@ def out_of_range_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: how full usable pages are against the requested page size."""
-    usable = _norm(spark, tables_dir).where(
-        (F.col("http_status") == 200) & (F.col("shape") != "invalid")
+    usable = _norm(spark, tables_dir, where=F.col("http_status") == 200).where(
+        F.col("shape") != "invalid"
     ).select("run_id", "item_count", "has_more")
     runs = broadcast_if_small(landed.ingest_runs(spark, tables_dir).select("run_id", "page_limit"))
     n = F.col("item_count")
@@ -343,7 +347,7 @@ def expiry_reseek_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     expected_ts is the least valid time of the latest earlier page that had one;
     the next status-200 page's request cursor must decode to it.
     """
-    norm = _norm(spark, tables_dir).where(F.col("run_id").isNotNull())
+    norm = _norm(spark, tables_dir, where=F.col("run_id").isNotNull())
     stats = P.page_stats(norm).select(
         "page_id", "run_id", "chunk_id", "page_seq", "http_status", "request_cursor",
         F.when(F.col("http_status") == 200, F.col("min_valid_ts")).alias("min_valid_ts"),
