@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
+import math
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +26,46 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextlib.contextmanager
+def conf_scope(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Set ``conf`` for the actions run inside the block, then restore the old values."""
+    old = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in old.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+_BLOOM = "spark.sql.optimizer.runtime.bloomFilter"
+
+
+def id_filter_conf(spark: SparkSession, expected_ids: int) -> dict[str, str]:
+    """Settings that let a join build a runtime bloom filter of ``expected_ids`` keys.
+
+    The filter is sized for the real key count at a 3% false-positive rate, but never
+    beyond the session's ``maxNumItems`` / ``maxNumBits`` caps (8 MiB by default), so
+    what Spark ships to the tasks has a fixed upper size however large the batch is; a
+    batch above the cap only gets a less selective filter. The creation-side limit is
+    lifted because building the filter is one extra scan of the batch's key column.
+    """
+    max_items = int(spark.conf.get(f"{_BLOOM}.maxNumItems", "4000000"))
+    max_bits = int(spark.conf.get(f"{_BLOOM}.maxNumBits", "67108864"))
+    items = max(1, min(expected_ids, max_items))
+    bits = min(max_bits, max(1024, math.ceil(-items * math.log(0.03) / (math.log(2) ** 2))))
+    return {
+        f"{_BLOOM}.enabled": "true",
+        f"{_BLOOM}.creationSideThreshold": "1TB",
+        f"{_BLOOM}.expectedNumItems": str(items),
+        f"{_BLOOM}.numBits": str(bits),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
