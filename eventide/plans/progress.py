@@ -227,6 +227,17 @@ def chunk_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def chunk_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chunk of every run: committed position, time covered and left, and an
+    estimate of the pages still to fetch at the chunk's own pace."""
+    layout = C.chunk_layout(_runs(spark, tables_dir))
+    return G.chunk_lag(layout, _log(spark, tables_dir)).select(
+        "run_id", "chunk_id", "chunk_start_ts", "chunk_end_ts", "status", "pages",
+        "position_ts", "covered_ms", "remaining_ms", "covered_share", "est_pages_left",
+        "updated_at",
+    )
+
+
 def forge_chunk_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The starting cursor of every chunk: a token that seeks the feed to its end."""
     from eventide.functions import tokens as T

@@ -1,10 +1,12 @@
 """Commit-log jobs with recursive or merge semantics, checked with plain-Python loops."""
 
 import datetime as dt
+import math
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import progress, scan
 from eventide.sources import feed
@@ -118,3 +120,95 @@ def test_live_feed_read_lands_every_event_despite_faults(spark):
             if r.chunk_start_ts <= ts < r.chunk_end_ts:
                 seen.add(it["id"])
     assert seen == stored
+
+
+def layout_of(run):
+    lo, hi, n = run["range_lo"], run["range_hi"], run["chunk_count"]
+    out = []
+    for i in range(max(n, 0)):
+        start = math.floor(lo + ((hi - lo) / n) * i)
+        end = hi + 1 if i == n - 1 else math.floor(lo + ((hi - lo) / n) * (i + 1))
+        out.append((run["run_id"], i, start, end))
+    return out
+
+
+def lag_rows(layout, log):
+    """The lag report with plain loops: state per chunk, then the arithmetic."""
+    by_chunk = defaultdict(list)
+    for r in log:
+        by_chunk[(r["run_id"], r["chunk_id"])].append(r)
+    out = {}
+    for run_id, chunk_id, start, end in layout:
+        rows = by_chunk.get((run_id, chunk_id), [])
+        pages = len({r["page_seq"] for r in rows})
+        done = any(r["exhausted"] for r in rows if r["exhausted"] is not None)
+        known = [r for r in rows if r["last_ts"] is not None]
+        latest = max(known, key=lambda r: (r["page_seq"], r["committed_at"], r["batch_id"]), default=None)
+        last = None if latest is None else latest["last_ts"]
+        span = end - start
+        if done:
+            left = 0
+        elif last is None:
+            left = span
+        else:
+            left = min(max(last, start), end) - start
+        covered = span - left
+        status = "completed" if done else ("not_started" if not rows else "running")
+        share = covered / span if span > 0 else (1.0 if done else None)
+        if done:
+            est = 0
+        elif covered > 0 and pages > 0:
+            est = math.ceil(pages * left / covered)
+        else:
+            est = None
+        out[(run_id, chunk_id)] = (status, pages, last, covered, left, share, est)
+    return out
+
+
+def test_chunk_lag_report_matches_plain_loops(spark, tables):
+    runs = pq.read_table(f"{tables}/ingest_runs.parquet").to_pylist()
+    layout = [c for run in runs for c in layout_of(run)]
+    expected = lag_rows(layout, distinct_log(tables))
+    got = {
+        (r.run_id, r.chunk_id): (r.status, r.pages, r.position_ts, r.covered_ms, r.remaining_ms,
+                                 r.covered_share, r.est_pages_left)
+        for r in progress.chunk_lag_report(spark, tables).collect()
+    }
+    assert set(got) == set(expected)
+    for k, want in expected.items():
+        g = got[k]
+        assert g[:5] == want[:5], k
+        assert (g[5] is None and want[5] is None) or g[5] == pytest.approx(want[5], rel=1e-12)
+        assert g[6] == want[6], k
+
+
+def test_chunk_lag_example(spark):
+    from eventide.operators import progress as G
+
+    layout = spark.createDataFrame(
+        [("r", i, 1000 * i, 1000 * (i + 1)) for i in range(4)],
+        "run_id string, chunk_id int, chunk_start_ts long, chunk_end_ts long",
+    )
+    t = dt.datetime(2026, 1, 1)
+    log = spark.createDataFrame([
+        # chunk 0 ended; chunk 1 never saw a valid time; chunk 2 carried a time below
+        # its start on a later page; chunk 3 has no rows.
+        ("r", 0, 0, 1000, 0, 600, True, t, 1),
+        ("r", 1, 1000, 2000, 0, None, False, t, 2),
+        ("r", 1, 1000, 2000, 1, None, False, t, 3),
+        ("r", 2, 2000, 3000, 0, 2500, False, t, 4),
+        ("r", 2, 2000, 3000, 1, 1500, False, t, 5),
+        ("r", 2, 2000, 3000, 2, None, False, t, 6),
+    ], "run_id string, chunk_id int, chunk_start_ts long, chunk_end_ts long, page_seq long, "
+       "last_ts long, exhausted boolean, committed_at timestamp, batch_id long").withColumns({
+        "next_cursor": F.lit(None).cast("string"), "fetched": F.lit(1).cast("long"),
+        "inserted": F.lit(1).cast("long")})
+    got = {r.chunk_id: (r.status, r.pages, r.position_ts, r.covered_ms, r.remaining_ms,
+                        r.covered_share, r.est_pages_left)
+           for r in G.chunk_lag(layout, log).collect()}
+    assert got == {
+        0: ("completed", 1, 600, 1000, 0, 1.0, 0),
+        1: ("running", 2, None, 0, 1000, 0.0, None),
+        2: ("running", 3, 1500, 1000, 0, 1.0, 0),
+        3: ("not_started", 0, None, 0, 1000, 0.0, None),
+    }
