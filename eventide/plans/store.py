@@ -10,6 +10,8 @@ from eventide.functions import json as J
 from eventide.functions import tokens as T
 from eventide.functions.timestamps import normalize_timestamp, timestamp_encoding
 from eventide.operators import chunks as C
+from eventide.operators import ordered
+from eventide.operators import progress as G
 from eventide.operators.sizing import broadcast_if_small
 from eventide.sources import landed
 
@@ -107,6 +109,34 @@ def top_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     )
 
 
+def throughput_ema_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event type: stored inserts per second, minute by minute, smoothed with alpha 0.2.
+
+    Rows with an insert time are counted per exact payload type (null when not a JSON
+    string) and UTC minute of ``ingested_at``; each minute with inserts is a sample at
+    the minute's end. As for a run's commits, the rate is the inserts since the type's
+    previous sample over the seconds between them (from the type's first minute for the
+    first sample), so idle minutes lower the next rate, and the smoothed rate follows
+    ``ema += 0.2 * (rate - ema)`` seeded by the first rate. Rows are aggregated to
+    minutes first, so a type that holds most rows is combined map-side.
+    """
+    doc = F.col("_doc")
+    rows = _doc(_store(spark, tables_dir).where(F.col("ingested_at").isNotNull())).select(
+        J.string_at(doc, "$.type").alias("type"),
+        F.date_trunc("minute", F.col("ingested_at")).alias("minute"),
+    )
+    per_minute = rows.groupBy("type", "minute").agg(F.count(F.lit(1)).alias("inserted"))
+    starts = per_minute.groupBy("type").agg(F.min("minute").alias("started_at"))
+    samples = ordered.join_null_safe(per_minute, starts, ["type"]).select(
+        "type", "minute", "inserted", "started_at",
+        (F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("committed_at"),
+        F.unix_seconds(F.col("minute")).alias("batch_id"),
+    )
+    return G.throughput_ema(samples, ["type"]).select(
+        "type", "minute", F.col("inserted").alias("events"), "total_inserted", "rate", "ema"
+    )
+
+
 def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per top-level payload key and JSON type: a schema drift report."""
     store = _doc(_store(spark, tables_dir))

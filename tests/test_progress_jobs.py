@@ -212,3 +212,32 @@ def test_chunk_lag_example(spark):
         2: ("running", 3, 1500, 1000, 0, 1.0, 0),
         3: ("not_started", 0, None, 0, 1000, 0.0, None),
     }
+
+
+def test_throughput_per_event_type_matches_plain_loops(spark, tables):
+    from eventide.plans import store
+
+    minutes = defaultdict(int)
+    for r in pq.read_table(f"{tables}/event_store.parquet").to_pylist():
+        if r["ingested_at"] is None:
+            continue
+        doc = brute.loads(r["payload"])
+        kind = doc.get("type") if isinstance(doc, dict) else None
+        at = r["ingested_at"].replace(second=0, microsecond=0)
+        minutes[(kind if isinstance(kind, str) else None, at)] += 1
+    series = defaultdict(list)
+    for (kind, at), n in minutes.items():
+        series[kind].append({"committed_at": at + dt.timedelta(minutes=1),
+                             "batch_id": int(at.timestamp()), "inserted": n})
+    expected = {}
+    for kind, samples in series.items():
+        start = min(s["committed_at"] for s in samples) - dt.timedelta(minutes=1)
+        for batch_id, total, rate, ema in smoothed(samples, start):
+            expected[(kind, batch_id)] = (total, rate, ema)
+    got = {
+        (r.type, r.at): (r.total_inserted, r.rate, r.ema)
+        for r in store.throughput_ema_by_type(spark, tables)
+        .select("type", F.unix_seconds("minute").alias("at"), "total_inserted", "rate", "ema")
+        .collect()
+    }
+    check(got, expected)
