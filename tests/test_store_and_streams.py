@@ -135,3 +135,20 @@ def test_export_is_sorted_binary_with_newlines(spark):
                  key=lambda s: s.encode("utf-8"))
     assert [r.event_id for r in out] == ids
     assert [r.line_no for r in out] == list(range(1, len(ids) + 1))
+
+
+def test_load_gives_the_same_rows_with_the_store_id_filter(spark):
+    """Forcing the runtime id filter on the store scan (as on a large store) changes no
+    row of a load, on the regular and the odd tables."""
+    from eventide import session
+
+    forced = {
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1B",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for scale in ("sf0.01", "odd"):
+        tables = data_dir(scale)
+        plain = load.backfill_load(spark, tables).drop("ingested_at").collect()
+        with session.conf_scope(spark, forced):
+            filtered = load.backfill_load(spark, tables).drop("ingested_at").collect()
+        assert sorted(plain, key=str) == sorted(filtered, key=str)
