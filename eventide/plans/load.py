@@ -148,7 +148,13 @@ def quarantine(pages: DataFrame, stored_ids: DataFrame, work: str) -> DataFrame:
     winners = D.dedupe_events(kept, carry=()).select(
         "event_id", F.col("page_id").alias("_wp"), F.col("pos").alias("_wpos")
     )
-    stored = stored_ids.select("event_id").distinct().withColumn("_stored", F.lit(True))
+    # Only stored ids among the kept items matter. Semi-joining the store's ids with the
+    # staged items lets Spark cut them with a bloom filter of the staged ids in the scan
+    # (see ``new_events``), so the whole id column is not shuffled.
+    stored = (
+        stored_ids.select("event_id").join(kept.select("event_id"), "event_id", "left_semi")
+        .distinct().withColumn("_stored", F.lit(True))
+    )
     late = (
         kept.join(winners, "event_id").join(stored, "event_id", "left")
         .withColumn("reason", F.when(
@@ -170,7 +176,10 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = session.new_work_dir(spark, "quarantine")
     rejects = quarantine(landed.feed_pages(spark, tables_dir),
                          landed.event_store(spark, tables_dir).select("event_id"), work)
-    rejects.write.mode("overwrite").parquet(f"{work}/table")
+    items = spark.read.schema(QUARANTINE_STAGE_SCHEMA).parquet(f"{work}/stage")
+    with session.conf_scope(spark, session.id_filter_conf(
+            spark, items.where(F.col("kind") == "item").count())):
+        rejects.write.mode("overwrite").parquet(f"{work}/table")
     table = spark.read.parquet(f"{work}/table")
     # One row per reason: the job report of what was rejected and why.
     report = {r.reason: r.n for r in table.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
