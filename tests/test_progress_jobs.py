@@ -169,11 +169,13 @@ def test_chunk_lag_report_matches_plain_loops(spark, tables):
     runs = pq.read_table(f"{tables}/ingest_runs.parquet").to_pylist()
     layout = [c for run in runs for c in layout_of(run)]
     expected = lag_rows(layout, distinct_log(tables))
+    rows = progress.chunk_lag_report(spark, tables).collect()
     got = {
         (r.run_id, r.chunk_id): (r.status, r.pages, r.position_ts, r.covered_ms, r.remaining_ms,
                                  r.covered_share, r.est_pages_left)
-        for r in progress.chunk_lag_report(spark, tables).collect()
+        for r in rows
     }
+    assert len(rows) == len(got)
     assert set(got) == set(expected)
     for k, want in expected.items():
         g = got[k]
@@ -234,10 +236,9 @@ def test_throughput_per_event_type_matches_plain_loops(spark, tables):
         start = min(s["committed_at"] for s in samples) - dt.timedelta(minutes=1)
         for batch_id, total, rate, ema in smoothed(samples, start):
             expected[(kind, batch_id)] = (total, rate, ema)
-    got = {
-        (r.type, r.at): (r.total_inserted, r.rate, r.ema)
-        for r in store.throughput_ema_by_type(spark, tables)
-        .select("type", F.unix_seconds("minute").alias("at"), "total_inserted", "rate", "ema")
-        .collect()
-    }
+    rows = store.throughput_ema_by_type(spark, tables).select(
+        "type", F.unix_seconds("minute").alias("at"), "total_inserted", "rate", "ema"
+    ).collect()
+    got = {(r.type, r.at): (r.total_inserted, r.rate, r.ema) for r in rows}
+    assert len(rows) == len(got)
     check(got, expected)
