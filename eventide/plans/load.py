@@ -140,7 +140,7 @@ def quarantine(pages: DataFrame, stored_ids: DataFrame, work: str) -> DataFrame:
     staged_path = f"{work}/stage"
     (norm.select("page_id", "run_id", "chunk_id", "fetched_at", F.explode(rows).alias("_r"))
      .select("page_id", "run_id", "chunk_id", "fetched_at", "_r.*")
-     .write.mode("overwrite").partitionBy("kind").parquet(staged_path))
+     .write.partitionBy("kind").parquet(staged_path))
     staged = spark.read.schema(QUARANTINE_STAGE_SCHEMA).parquet(staged_path)
     page_rows = staged.where((F.col("kind") == "page") & F.col("reason").isNotNull())
     items = staged.where(F.col("kind") == "item")
@@ -179,7 +179,7 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = spark.read.schema(QUARANTINE_STAGE_SCHEMA).parquet(f"{work}/stage")
     with session.conf_scope(spark, session.id_filter_conf(
             spark, items.where(F.col("kind") == "item").count())):
-        rejects.write.mode("overwrite").parquet(f"{work}/table")
+        rejects.write.parquet(f"{work}/table")
     table = spark.read.parquet(f"{work}/table")
     # One row per reason: the job report of what was rejected and why.
     report = {r.reason: r.n for r in table.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -264,7 +264,7 @@ def export_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = landed.event_store(spark, tables_dir).select("event_id")
     # Strings compare by their UTF-8 bytes, which is the required binary order.
     ordered_ids = ids.orderBy("event_id")
-    ordered_ids.write.mode("overwrite").text(out)
+    ordered_ids.write.text(out)
     return numbered_lines(spark, out)
 
 

@@ -348,7 +348,7 @@ def checkpoint_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = _log(spark, tables_dir)
     out = session.new_work_dir(spark, "chunk_checkpoints")
     merged = merge_checkpoints(landed.chunk_checkpoints(spark, tables_dir), log)
-    merged.select(*CHECKPOINT_COLUMNS).write.mode("overwrite").parquet(f"{out}/v=1")
+    merged.select(*CHECKPOINT_COLUMNS).write.parquet(f"{out}/v=1")
     table = spark.read.schema(landed.CHECKPOINTS_SCHEMA).parquet(f"{out}/v=1")
     again = merge_checkpoints(table, log).select(*CHECKPOINT_COLUMNS)
     if again.exceptAll(table.select(*CHECKPOINT_COLUMNS)).limit(1).count():
