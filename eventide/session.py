@@ -93,10 +93,10 @@ _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for the feed reader).
+    """Make this package importable in Python workers.
 
-    The package is zipped once per application into the shared folder and added with
-    ``addPyFile``, so executors fetch it from there.
+    The package is zipped once per application into the driver's temporary folder and
+    added with ``addPyFile``, which copies it to every executor.
     """
     import os
     import zipfile
@@ -105,14 +105,11 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _shipped:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "package")
-    local = target.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "eventide.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="eventide-"), "eventide.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("eventide", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
