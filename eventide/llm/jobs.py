@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventide.llm.exact_dedup import exact_duplicates
 from eventide.llm.near_dedup import near_duplicates
+from eventide.llm.quality import grade_documents, train_quality
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -14,3 +17,27 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose two-word shingle sets are at least 80% alike."""
     return near_duplicates(_table(spark, tables, "documents"), words=2)
+
+
+def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents repeat another's text, and which copy stays."""
+    return exact_duplicates(_table(spark, tables, "documents"))
+
+
+def quality_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """Ratings from the label table: 0 toxic, 1 of low quality, 2 good."""
+    labels = _table(spark, tables, "labels")
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1)
+                         .when((F.col("toxic") == 0) & (F.col("quality") == 1), 2).alias("grade"))
+
+
+def graded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """``docs`` graded by a model that is fitted on the rated documents of ``tables``."""
+    model = train_quality(_table(spark, tables, "documents"), quality_ratings(spark, tables), top=2)
+    return grade_documents(docs, model)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected grade of every document and its chances of being at least fair or good."""
+    return graded(spark, _table(spark, tables, "documents"), tables).select(
+        "doc_id", "expected_grade", F.col("tails")[0].alias("p_not_toxic"), F.col("tails")[1].alias("p_good"), "accepted")

@@ -62,11 +62,12 @@ def buffer_of(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array | pa.ChunkedArray, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and the range of each text in them.
 
     A-Z are lowered; words are runs of characters other than white space. Text ``i``
-    owns ``hashes[bounds[i]:bounds[i + 1]]``.
+    owns ``hashes[bounds[i]:bounds[i + 1]]``. With ``prefix`` only so many first bytes
+    of each word count.
     """
     data, offsets = buffer_of(texts)
     size = len(data)
@@ -93,6 +94,8 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
         up, down = _powers(max(BLOCK, 1 << (len(block) - 1).bit_length()))
         sums = np.zeros(len(block) + 1, np.uint64)
         np.cumsum(_byte_values()[LOWER[block]] * up[:len(block)], out=sums[1:])
+        if prefix:
+            last = np.minimum(last, first + prefix - 1)
         hashes.append(mix((sums[last + 1] - sums[first]) * down[first]))
         begins.append(first + at)
         at = end
