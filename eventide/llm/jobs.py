@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.exact_dedup import exact_duplicates
+from eventide.llm.licenses import BASE_RULES, find_licenses
+from eventide.llm.mixing import mixture, word_count
 from eventide.llm.near_dedup import near_duplicates
 from eventide.llm.quality import grade_documents, train_quality
+from eventide.llm.secrets import find_secrets, span_text
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -41,3 +44,39 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Expected grade of every document and its chances of being at least fair or good."""
     return graded(spark, _table(spark, tables, "documents"), tables).select(
         "doc_id", "expected_grade", F.col("tails")[0].alias("p_not_toxic"), F.col("tails")[1].alias("p_good"), "accepted")
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """``docs`` with their chances in a mixture of smoother source and language shares.
+
+    The topic marginal keeps the shares of layouts (tables, lists, prose) as they are.
+    """
+    layout = F.when(F.contains("text", F.lit(" | ")), "table").when(F.contains("text", F.lit("\n- ")), "list").otherwise("prose")
+    shares = docs.withColumn("_layout", layout)
+    return mixture(shares, {"source": None, "lang": None, "_layout": {}}, word_count(F.col("text"))).drop("_layout")
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """Weight and sampling probability of every document, and whether it is sampled."""
+    return mixed(_table(spark, tables, "documents")).select("doc_id", "source", "lang", "weight", "probability", "sampled")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document: counts per base kind and a digest of the base spans."""
+    found = find_secrets(_table(spark, tables, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def license_statements(spark: SparkSession, tables: str) -> DataFrame:
+    """License labels of every document, with the places of the base phrases."""
+    found = find_licenses(_table(spark, tables, "documents"))
+    # The base phrases have the lowest priority to themselves.
+    base = found.withColumn("base", F.filter("matches", lambda m: m["priority"] == BASE_RULES[0].priority))
+    labels = F.array_distinct(F.col("base.label"))
+    return base.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"), F.array_join(F.array_sort(labels), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("labels", labels)), ",").alias("labels"), "score")
