@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.decontaminate import benchmark_overlaps
 from eventide.llm.exact_dedup import exact_duplicates
 from eventide.llm.licenses import BASE_RULES, find_licenses
 from eventide.llm.mixing import mixture, word_count
@@ -80,3 +81,9 @@ def license_statements(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base.word").alias("first_word"),
         F.array_max("base.word").alias("last_word"), F.array_join(F.array_sort(labels), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("labels", labels)), ",").alias("labels"), "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """The benchmark items that each document holds, and whether it holds any."""
+    found = benchmark_overlaps(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return found.select("doc_id", "items", (F.size("items") > 0).alias("contaminated"))

@@ -10,11 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.patterns import once, places
-
-#: A word character once A-Z are lowered, and what stands between words.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+from eventide.llm.patterns import GAP, WORD, once, places
 
 
 class Rule(NamedTuple):
@@ -30,7 +26,7 @@ class Rule(NamedTuple):
 
 def phrase(words: str, label: str) -> Rule:
     """The words one after another, whatever stands between them, in either case."""
-    return Rule(label, words.split(), f"(?i)(?<!{WORD}){f'{_GAP}+'.join(words.split())}(?!{WORD})", 1, 0.6)
+    return Rule(label, words.split(), f"(?i)(?<!{WORD}){f'{GAP}+'.join(words.split())}(?!{WORD})", 1, 0.6)
 
 
 BASE_RULES = (

@@ -7,6 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A character of a word: a digit, a letter or anything beyond ASCII; and any other.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+
 
 def row_key(id_col: str, text_col: str) -> Column:
     """The same for equal rows: results of parts of a job meet on it again."""
