@@ -12,6 +12,16 @@ from eventide.llm.mixing import mixture, word_count
 from eventide.llm.near_dedup import near_duplicates
 from eventide.llm.quality import grade_documents, train_quality
 from eventide.llm.secrets import find_secrets, span_text
+from eventide.llm.url_filter import judge_urls
+
+#: Host, path and verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -87,3 +97,9 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """The benchmark items that each document holds, and whether it holds any."""
     found = benchmark_overlaps(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
     return found.select("doc_id", "items", (F.size("items") > 0).alias("contaminated"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or through its aliases."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, tables, "pages"), rules).select("page_id", "host", "path", "rule", "verdict", "alias_of")
