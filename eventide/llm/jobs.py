@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide import session
 from eventide.llm.decontaminate import benchmark_overlaps
 from eventide.llm.exact_dedup import exact_duplicates
+from eventide.llm.language_model import held_out, score_texts, train
 from eventide.llm.licenses import BASE_RULES, find_licenses
 from eventide.llm.mixing import mixture, word_count
 from eventide.llm.near_dedup import near_duplicates
 from eventide.llm.quality import grade_documents, train_quality
 from eventide.llm.secrets import find_secrets, span_text
+from eventide.llm.shards import write_shards
 from eventide.llm.url_filter import judge_urls
 
 #: Host, path and verdict.
@@ -103,3 +109,26 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by a rule or through its aliases."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, tables, "pages"), rules).select("page_id", "host", "path", "rule", "verdict", "alias_of")
+
+
+def sharded(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write ``docs`` as token shards below the shared folder; one row per sequence.
+
+    ``tokenizer`` is a rank file, by default the 50k byte-level one in the folder that
+    the environment variable ``TOKENIZER_DIR`` names. Only the driver reads it.
+    """
+    ranks = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
+    return write_shards(docs, ranks, session.new_work_dir(docs.sparkSession, "token-shards"))
+
+
+def token_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as tokens in a shuffled training order: where each sequence lies."""
+    return sharded(_table(spark, tables, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probabilities of all documents under a model of those not held out."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text").withColumn("held_out", held_out("doc_id"))
+    model = train(docs.where("not held_out"), session.new_work_dir(spark, "language-model"))
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
