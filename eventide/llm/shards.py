@@ -91,7 +91,7 @@ def write_shards(docs: DataFrame, ranks: bytes, folder: str, key: int = 0, lengt
     kind = dict(texts.dtypes)["id"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(len(b) + int(encode(b.column(1), shared.value)[1].sum()) for b in batches)
+        total = sum(len(b) + int(encode(b.column(1), shared.value, count_only=True)[1].sum()) for b in batches)
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [-(-total // length)]})
 
     with batch_limits(spark):
