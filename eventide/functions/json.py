@@ -91,6 +91,6 @@ def floor_number(v: Column | str) -> Column:
     exact = F.try_variant_get(col_(v), "$", "decimal(38,18)")
     return (
         F.when(k.isin(*FLOAT_KINDS),
-               F.when(F.abs(dbl) < F.lit(9.2e18), F.floor(dbl).cast("decimal(38,0)")))
+               F.when((dbl >= F.lit(-float(1 << 63))) & (dbl < F.lit(float(1 << 63))), F.floor(dbl).cast("decimal(38,0)")))
         .when(is_number(k), F.floor(exact).cast("decimal(38,0)"))
     )

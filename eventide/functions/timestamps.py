@@ -20,6 +20,10 @@ from eventide.functions import json as J
 
 SECONDS_LIMIT = 10**12  # values below this are epoch seconds, at or above epoch milliseconds
 ISO_PREFIX = r"^\d{4}-\d{2}"
+# Date, optional time with optional fraction, optional offset; nothing after it.
+ISO_TEXT = (
+    r"\A\d{4}-\d{2}(-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?\s?([Zz]|[+-]\d{2}(:?\d{2})?)?)?)?\z"
+)
 RFC1123_PATTERN = "d MMM yyyy HH:mm:ss z"
 
 
@@ -39,7 +43,7 @@ def ms_from_text(s: Column) -> Column:
     """Epoch ms from ISO 8601 or RFC 1123 text, null when it is neither."""
     # Spark's cast needs seconds; ISO 8601 allows hh:mm, so add ":00" where it is missing.
     iso = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=$|[Zz+-])", "$1:00")
-    iso_ts = F.when(s.rlike(ISO_PREFIX), iso.try_cast("timestamp"))
+    iso_ts = F.when(s.rlike(ISO_TEXT), iso.try_cast("timestamp"))
     rfc = F.regexp_replace(s, r"^\s*[A-Za-z]{3},\s*", "")
     rfc_ts = F.when(~s.rlike(ISO_PREFIX), F.try_to_timestamp(rfc, F.lit(RFC1123_PATTERN)))
     return F.unix_millis(F.coalesce(iso_ts, rfc_ts))
@@ -50,7 +54,7 @@ def normalize_timestamp(raw: Column | str) -> Column:
     v = J.col_(raw)
     k = J.kind(v)
     s = F.try_variant_get(v, "$", "string")
-    digits = s.rlike(r"^[0-9]+$")
+    digits = s.rlike(r"\A[0-9]+\z")
     return (
         F.when(J.is_number(k), ms_from_number(J.floor_number(v)))
         .when((k == "STRING") & digits, ms_from_number(s.try_cast("decimal(38,0)")))
@@ -71,7 +75,7 @@ def timestamp_encoding(raw: Column | str) -> Column:
     fractional = F.coalesce(exact != F.floor(exact), approx != F.floor(approx))
     large = F.coalesce(exact >= F.lit(SECONDS_LIMIT), approx >= F.lit(float(SECONDS_LIMIT)))
     s = F.try_variant_get(v, "$", "string")
-    digits = s.rlike(r"^[0-9]+$")
+    digits = s.rlike(r"\A[0-9]+\z")
     digit_value = s.try_cast("decimal(38,0)")
     return (
         F.when(J.is_number(k) & fractional, F.lit("fractional_number"))

@@ -93,7 +93,9 @@ def filter_range(events: DataFrame, start: int | None = None, end: int | None =
     Adds range_start and range_end, the bounds used. ``between`` would be wrong here
     because it includes the end.
     """
-    if start is not None and end is not None:
+    if (start is None) != (end is None):
+        raise ValueError("give both start and end, or neither")
+    if start is not None:
         lo, hi = F.lit(start).cast("long"), F.lit(end).cast("long")
     else:
         lo, hi = F.col("chunk_start_ts"), F.col("chunk_end_ts")

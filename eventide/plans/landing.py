@@ -261,13 +261,15 @@ def out_of_range_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run: how full usable pages are against the requested page size."""
+    """Per run with landed pages: how full the usable ones are against the page size asked
+    for. A run whose pages are all unusable has zeros and no mean."""
     usable = _norm(spark, tables_dir, where=F.col("http_status") == 200).where(
         F.col("shape") != "invalid"
     ).select("run_id", "item_count", "has_more")
     runs = broadcast_if_small(landed.ingest_runs(spark, tables_dir).select("run_id", "page_limit"))
     n = F.col("item_count")
-    return (
+    landed_runs = landed.feed_pages(spark, tables_dir).select("run_id").distinct().join(runs.select("run_id"), "run_id")
+    counts = (
         usable.join(runs, "run_id")
         .groupBy("run_id")
         .agg(
@@ -278,6 +280,7 @@ def page_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.avg(n.cast("double")).alias("mean_items"),
         )
     )
+    return landed_runs.join(counts, "run_id", "left").fillna(0, ["pages", "full_pages", "short_continuing", "empty_pages"])
 
 
 def feed_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,9 +303,11 @@ def feed_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_ids_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run: approximate distinct valid event ids (HyperLogLog++, 1% target error)."""
+    """Per run: approximate distinct valid event ids (HyperLogLog++).
+
+    The standard error is 0.5%, a quarter of the 2% that an estimate may be off."""
     ev = _valid(spark, tables_dir, copies_matter=False)
-    return ev.groupBy("run_id").agg(F.approx_count_distinct("event_id", 0.01).alias("approx_ids"))
+    return ev.groupBy("run_id").agg(F.approx_count_distinct("event_id", 0.005).alias("approx_ids"))
 
 
 def discover_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:

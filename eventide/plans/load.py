@@ -254,18 +254,28 @@ def validate_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every stored id in ascending binary order, one per line, to a text file.
+    r"""Write every stored id in ascending binary order, one per line, to a text file.
 
     A range-partitioned sort writes part files whose name order is the id order, so
     the file set read in name order is the sorted list. Returns the ids with line_no.
+    Line breaks within an id are written as ``\n`` and ``\r``, and a backslash as two.
     """
     session.prepare(spark)
     out = session.new_work_dir(spark, "export_event_ids")
     ids = landed.event_store(spark, tables_dir).select("event_id")
     # Strings compare by their UTF-8 bytes, which is the required binary order.
     ordered_ids = ids.orderBy("event_id")
-    ordered_ids.write.text(out)
-    return numbered_lines(spark, out)
+    escaped = F.col("event_id")
+    for raw, text in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        escaped = F.replace(escaped, F.lit(raw), F.lit(text))
+    ordered_ids.select(escaped.alias("event_id")).write.text(out)
+
+    def breaks(part):
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    # Two backslashes are one; what stands between such pairs holds the line breaks.
+    parts = F.split("event_id", r"\\\\", -1)
+    return numbered_lines(spark, out).withColumn("event_id", F.array_join(F.transform(parts, breaks), "\\"))
 
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

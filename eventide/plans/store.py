@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,11 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def utc_day(ms) -> F.Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(ms / DAY_MS).cast("int"))
+    """UTC calendar date of epoch milliseconds, independent of the session time zone.
+
+    Null for times outside the years 1 to 9999, which a calendar date cannot carry."""
+    day = F.floor(ms / DAY_MS).try_cast("int")
+    return F.when(day.between(-719162, 2932896), F.date_from_unix_date(day))
 
 
 def _doc(df: DataFrame) -> DataFrame:
@@ -155,7 +160,9 @@ def timestamp_encoding_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lag_seconds() -> F.Column:
-    return (F.unix_micros("ingested_at") - F.col("timestamp_ms") * 1000).cast("double") / 1e6
+    # Null where the difference does not fit, for times far outside any calendar.
+    event = F.try_multiply("timestamp_ms", F.lit(1000).cast("long"))
+    return F.try_subtract(F.unix_micros("ingested_at"), event).cast("double") / 1e6
 
 
 def ingest_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,24 +276,20 @@ def balanced_chunk_bounds_approx(spark: SparkSession, tables_dir: str, lo: int =
     probs = [i / n for i in range(1, n)]
     cuts = inside.agg(F.percentile_approx("timestamp_ms", probs, 100000).alias("_c")) if n > 1 else \
         inside.agg(F.array().cast("array<long>").alias("_c"))
-    # Starts: lo, then each cut made strictly greater than the start before it.
-    starts = cuts.select(F.aggregate(
-        F.col("_c"),
-        F.array(F.lit(lo).cast("long")),
-        lambda acc, c: F.concat(acc, F.array(F.least(
-            F.greatest(c.cast("long"), F.element_at(acc, -1) + 1), F.lit(hi).cast("long")))),
-    ).alias("_s"))
-    bounds = starts.select(F.posexplode("_s").alias("chunk_id", "chunk_start_ts"), "_s").select(
-        F.col("chunk_id").cast("int"), "chunk_start_ts",
-        F.coalesce(F.try_element_at("_s", F.col("chunk_id") + 2), F.lit(hi + 1).cast("long")).alias(
-            "chunk_end_ts"),
-    )
-    # Label each event by the starts at or below it: the n starts arrive as one scalar
-    # subquery value, so the table is neither joined nor shuffled to find its chunk.
-    start_list = starts.select("_s").scalar()
-    labelled = inside.withColumn("_starts", start_list).select(
-        (F.size(F.filter("_starts", lambda s: s <= ts)) - 1).cast("int").alias("chunk_id")
+    found = cuts.first()[0]  # n - 1 numbers
+    if found is None:  # no events: equal widths
+        found = [math.floor(lo + (hi - lo) / n * i) for i in range(1, n)]
+    # Starts: lo, then each cut above the start before it, with room for those after it.
+    starts = [lo]
+    for i, cut in enumerate(found, 1):
+        starts.append(max(starts[-1] + 1, min(int(cut), hi - (n - 1 - i))))
+    bounds = spark.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(zip(starts, [*starts[1:], hi + 1]))],
+        "chunk_id int, chunk_start_ts long, chunk_end_ts long",
     )
+    # Label each event by the starts at or below it: no join or shuffle finds its chunk.
+    start_list = F.array(*[F.lit(s).cast("long") for s in starts])
+    labelled = inside.select((F.size(F.filter(start_list, lambda s: s <= ts)) - 1).cast("int").alias("chunk_id"))
     counted = labelled.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("events"))
     return bounds.join(counted, "chunk_id", "left").select(
         "chunk_id", "chunk_start_ts", "chunk_end_ts", F.coalesce("events", F.lit(0)).alias("events")

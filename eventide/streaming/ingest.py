@@ -74,13 +74,11 @@ def dedupe_pages_stream(spark: SparkSession, pages_path: str, out: str, checkpoi
     sink's own log makes output exactly once.
     """
     session.prepare(spark)
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider") \
-            or not spark.conf.get("spark.sql.streaming.stateStore.providerClass", ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = read_landed_pages(spark, pages_path, files_per_trigger)
     events = P.to_events(P.explode_events(P.normalize_pages(stream)), payload=True)
     unique = events.select("event_id", "timestamp_ms", "payload").dropDuplicates(["event_id"])
-    _run(unique.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    with session.conf_scope(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}):
+        _run(unique.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
 
 
 def progress_log_stream(spark: SparkSession, log_path: str, out: str, checkpoint: str,
