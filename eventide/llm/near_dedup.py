@@ -6,7 +6,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide import session
@@ -84,6 +84,28 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
         return staged(arrow_map(both, _linked(words, percent), f"a {kind}, b {kind}"), "near-links")
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (id, component) with components joined that a link connects.
+
+    Each component goes to the smallest one it has a link to, and on to where that one
+    and the next go. Longer chains stay apart, which costs comparisons but no links.
+    """
+    hooks = staged(_between(groups, links).groupBy("a").agg(F.min("b").alias("b")), "near-hooks")
+    ends = hooks
+    for _ in range(2):
+        after = hooks.select(F.col("a").alias("b"), F.col("b").alias("next"))
+        ends = ends.join(after, "b", "left").select("a", F.coalesce("next", "b").alias("b"))
+    moved = groups.join(ends.select(F.col("a").alias("component"), "b"), "component", "left")
+    return moved.select("id", F.coalesce("b", "component").alias("component"))
+
+
+def _between(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The links between different components, the larger component as ``a``."""
+    side = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_in"))
+    both = links.join(side("a"), "a").join(side("b"), "b").where("a_in != b_in")
+    return both.select(F.greatest("a_in", "b_in").alias("a"), F.least("a_in", "b_in").alias("b"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
     bands: int = BANDS, rows: int = ROWS,
@@ -96,9 +118,10 @@ def near_duplicates(
 
     Documents with equal sets count as one until the end. The others meet in the bands
     of their circulant MinHash signatures. Comparing all members of a large group with
-    each other is avoided without losing a link: first each document is compared with
-    one member of the largest known component of a bucket, in turns; what still stands
-    outside is then compared with every member of its buckets.
+    each other is avoided without losing a link: in turns, each document is compared with
+    those it shares most buckets with among the buckets' hubs, which are members of
+    their largest known components; what still stands outside is then compared with
+    every member of its buckets. Sets whose sizes rule out a link are never compared.
 
     Null and empty texts, and texts of white space, have no shingles and link to
     nothing. Rows that repeat an id are one document, whose text is the greatest of
@@ -116,12 +139,16 @@ def near_duplicates(
 
     # Documents with equal sets are one class, shown by its smallest id.
     classes = staged(signs.where("n > 0").groupBy("mark", "n").agg(F.min("id").alias("rep")), "near-classes")
-    firsts = signs.select("id", "keys").join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
-    slots = firsts.select("id", F.explode("keys").alias("key"))
+    firsts = signs.select("id", "n", "keys").join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
+    slots = firsts.select("id", "n", F.explode("keys").alias("key"))
     shared = slots.groupBy("key").count().where("count > 1").select("key")
     members = staged(slots.join(shared, "key"), "near-buckets")
     total = members.count()
 
+    def alike(m: str) -> Column:
+        """Whether sets of ``n`` and ``m`` shingles can be similar enough."""
+        return F.least("n", m) * 100 >= F.greatest("n", m) * percent
+
     asked = spark.createDataFrame([], f"a {kind}, b {kind}")
     links, turn, last_open = asked, 0, None
     groups = members.select("id", F.col("id").alias("component")).distinct()
@@ -138,26 +165,31 @@ def near_duplicates(
             break
         inside = placed.join(largest.select("key", "main"), "key")
         outside = inside.where("component != main")
-        final = turn and (still <= 2 * total or still > 0.8 * last_open)
+        final = turn and (still <= 2 * total or turn > 1 and still > 0.8 * last_open)
         if final:
-            other = placed.select("key", F.col("id").alias("b"), F.col("component").alias("b_component"))
-            pairs = outside.join(other, "key").where("component != b_component")
+            other = placed.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("b_component"))
+            pairs = outside.join(other, "key").where("component != b_component").where(alike("m"))
             pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
         else:
             hub = inside.where("component = main").groupBy("key").agg(
-                F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("hub"))
-            pairs = outside.join(hub, "key").groupBy("id").agg(F.min_by("hub", F.xxhash64("hub", F.lit(turn))).alias("b"))
+                F.min_by(F.struct(F.col("id").alias("b"), F.col("n").alias("m")), F.xxhash64("id", F.lit(turn))).alias("hub"))
+            met = outside.join(hub.select("key", "hub.*"), "key").where(alike("m")).groupBy("id", "b").count()
+            # A document meets at most one hub per band; with each turn it is compared with one more.
+            best = F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False), 1, turn + 1)
+            before = asked.toDF("id", "b").union(asked.select("b", "a"))
+            pairs = met.join(before, ["id", "b"], "left_anti").groupBy("id").agg(best.alias("best")).select(
+                "id", F.explode("best.b").alias("b"))
             pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
         pairs = staged(pairs.join(asked, ["a", "b"], "left_anti"), "near-pairs")
         asked = asked.unionByName(pairs)
         links = links.unionByName(_confirmed(pairs, texts, words, percent))
-        known = connected_components(links)
-        groups = members.select("id").distinct().join(known.withColumnRenamed("node", "id"), "id", "left").select(
-            "id", F.coalesce("component", "id").alias("component"))
         if final:
             break
-        groups, turn, last_open = staged(groups, "near-groups"), turn + 1, still
+        groups, turn, last_open = staged(_merged(groups, links), "near-groups"), turn + 1, still
 
+    if turn:
+        whole = connected_components(_between(groups, links)).toDF("component", "whole")
+        groups = groups.join(whole, "component", "left").select("id", F.coalesce("whole", "component").alias("component"))
     of_class = classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
         "mark", "n", F.coalesce("component", "rep").alias("component"))
     found = signs.drop("keys").join(of_class, ["mark", "n"], "left")
