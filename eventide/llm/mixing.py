@@ -66,15 +66,17 @@ def raked(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def mixture(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | None], tokens: Column, id_col: str = "doc_id",
-            temper: float = 0.7, seed: int = 0) -> DataFrame:
+            temper: float = 0.7, seed: int = 0, budget: float = 1.0) -> DataFrame:
     """``docs`` with ``weight``, ``probability`` and ``sampled``.
 
     ``targets`` names the attribute columns, each with the token shares wanted per value
     or None (see ``target_shares``). ``weight`` is how many times its present share of
-    tokens a document's combination of values should have. The greatest sample without
-    repeats has probabilities in proportion to the weights, the largest being 1; so its
-    expected token shares are the fitted ones. A document is sampled by a hash of its id
-    and ``seed``: the same for each run, and for rows that repeat an id.
+    tokens a document's combination of values should have. A mixture of ``budget`` times
+    the corpus' tokens takes a document ``budget * weight`` times. The sample repeats
+    none: that number is the ``probability``, and from 1 on the document is kept. So a rare
+    value costs the others nothing, and the sample falls short of the budget, and of the
+    shares of lifted values, by the repeats alone. A document is sampled by a hash of its
+    id and ``seed``: the same for each run, and for rows that repeat an id.
 
     A null attribute counts as the value ``""``. Documents without tokens have no weight
     in the shares; they get the probability of their combination, or 0 if it has no
@@ -86,10 +88,9 @@ def mixture(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | None],
     keyed = base.withColumns({k: F.coalesce(F.col(by).cast("string"), F.lit("")) for by, k in names.items()})
     cells = staged(keyed.groupBy(*names.values()).agg(F.sum(tokens).alias("tokens")).where("tokens > 0"), "mixing-cells")
     fitted = raked(cells, {k: target_shares(cells, k, targets[by], temper) for by, k in names.items()})
-    sums = fitted.agg(F.sum("tokens"), F.max(F.col("mass") / F.col("tokens"))).first()
-    total, most = sums[0] or 1, sums[1] or 1
-    chances = fitted.select(*names.values(), (F.col("mass") / F.col("tokens") * total).alias("weight"),
-                            (F.col("mass") / F.col("tokens") / most).alias("probability"))
+    total = fitted.agg(F.sum("tokens")).first()[0] or 1
+    chances = fitted.select(*names.values(), (F.col("mass") / F.col("tokens") * total).alias("weight")).withColumn(
+        "probability", F.least(F.lit(1.0), F.col("weight") * budget))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     return keyed.join(broadcast_if_small(chances), list(names.values()), "left").drop(*names.values()).withColumns({
         "weight": F.coalesce("weight", F.lit(0.0)), "probability": F.coalesce("probability", F.lit(0.0)),
