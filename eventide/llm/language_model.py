@@ -17,19 +17,20 @@ from eventide import session
 from eventide.llm.elias_fano import EliasFano, successor
 from eventide.llm.shards import _files
 from eventide.llm.stage import arrow_map, batch_limits, staged
-from eventide.llm.words import word_hashes
+from eventide.llm.words import mix, word_hashes
 
 #: Stands after each text's words, and before its first one as their context.
 END = np.uint64(0)
-#: Taken off each pair's count and given to words not seen after the context.
+#: Taken off each count of a word after a context and given to words not seen there.
 DISCOUNT = 0.75
 #: Text bytes for each part of the trie.
 PART_BYTES = 32 << 20
-_H32 = np.uint64(32)
+_H32, _ODD = np.uint64(32), np.uint64(0x9E3779B97F4A7C15)
 
 
 class Model(NamedTuple):
-    """``2 ** bits`` trie parts below ``folder``; all tokens and distinct ones."""
+    """``2 ** bits`` trie parts for each length of context below ``folder``; all tokens
+    and distinct ones."""
 
     folder: str
     bits: int
@@ -63,22 +64,33 @@ def _grouped(context: np.ndarray, word: np.ndarray, count: np.ndarray | None) ->
     return contexts, follow, key.astype(np.uint32), total
 
 
-def _pairs(bits: int):
-    """Pair counts of a batch, packed by the trie part of their contexts."""
+def _contexts(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the one before, and a hash of the two before; end tokens stand
+    before a text, whatever text comes before it."""
+    one = np.concatenate([[END], tokens])[:len(tokens)]
+    two = np.concatenate([[END], one])[:len(one)]
+    two[one == END] = END
+    return one, mix(two * _ODD + one)
+
+
+def _counted(bits: int):
+    """Counts of a batch's words after one and after two words, packed by the trie part of
+    these contexts. Parts for two words come after all those for one."""
     names = ["part", "contexts", "follow", "words", "counts"]
 
     def fn(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens, _ = _tokens(batch.column(0))
-        before = np.concatenate([[END], tokens[:-1]])[:len(tokens)]
-        contexts, follow, words, counts = _grouped(before, tokens >> _H32, None)
-        at = np.concatenate([[0], np.cumsum(follow)])
-        edges = np.searchsorted(_part(contexts, bits), np.arange((1 << bits) + 1))
         rows = []
-        for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-            if a < b:
-                own = slice(at[a], at[b])
-                rows.append((part, *(pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (
-                    contexts[a:b], follow[a:b].astype(np.uint32), words[own], counts[own].astype(np.uint32))), int(b - a), int(at[b] - at[a])))
+        for level, before in enumerate(_contexts(tokens)):
+            contexts, follow, words, counts = _grouped(before, tokens >> _H32, None)
+            at = np.concatenate([[0], np.cumsum(follow)])
+            edges = np.searchsorted(_part(contexts, bits), np.arange((1 << bits) + 1))
+            for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+                if a < b:
+                    own = slice(at[a], at[b])
+                    steps = np.diff(contexts[a:b], prepend=END)  # smaller numbers, so fewer bytes
+                    rows.append(((level << bits) + part, *(pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (
+                        steps, follow[a:b].astype(np.uint32), words[own], counts[own].astype(np.uint32))), int(b - a), int(at[b] - at[a])))
         columns = list(zip(*rows)) if rows else [[] for _ in range(7)]
         kinds = [pa.int32(), *[pa.binary()] * 4, pa.int64(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[*names, "n", "m"])
@@ -118,13 +130,14 @@ def _load(folder: str, part: int):
 
 
 def train(docs: DataFrame, folder: str, text_col: str = "text", part_bytes: int = PART_BYTES) -> Model:
-    """Count word pairs of all texts and write them as tries to the new ``folder``.
+    """Count the words after each word, and after each two words, of all texts and write
+    them as tries to the new ``folder``.
 
     A part of the trie holds the contexts whose hashes start alike: their hashes and
     the pointers to their successors as Elias-Fano sequences, their counts, and for each
     successor its mark and a probability in one byte. The number of parts follows the
     size of the texts, so a task builds a part of much the same size however large the
-    corpus is. Pairs are counted within each batch before they are sent.
+    corpus is. Words are counted within each batch before they are sent.
     Null texts count as empty; an empty text is one end token.
     """
     spark = docs.sparkSession
@@ -137,7 +150,7 @@ def train(docs: DataFrame, folder: str, text_col: str = "text", part_bytes: int
         for batch in batches:
             for part, c, f, w, k, n, m in zip(*(x.to_pylist() for x in batch.columns)):
                 read = lambda data, kind, size: np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, "zstd"), kind)
-                pieces.append((np.repeat(read(c, np.uint64, n), read(f, np.uint32, n)), read(w, np.uint32, m), read(k, np.uint32, m)))
+                pieces.append((np.repeat(np.cumsum(read(c, np.uint64, n)), read(f, np.uint32, n)), read(w, np.uint32, m), read(k, np.uint32, m)))
         if part is None:
             return
         context, word, count = (np.concatenate(x) for x in zip(*pieces))
@@ -150,11 +163,12 @@ def train(docs: DataFrame, folder: str, text_col: str = "text", part_bytes: int
         # beyond what tells words apart.
         keys = EliasFano.of(_key(contexts, bits))
         _save(folder, part, [*keys.arrays, *EliasFano.of(pointers).arrays, totals, words, _code(chance)])
-        yield pa.RecordBatch.from_pydict({"tokens": [int(totals.sum())], "words": [len(contexts)]})
+        single = part < 1 << bits  # contexts of one word are the words themselves
+        yield pa.RecordBatch.from_pydict({"tokens": [int(totals.sum()) * single], "words": [len(contexts) * single]})
 
     with batch_limits(spark, 32):
-        packed = arrow_map(texts, _pairs(bits), "part int, contexts binary, follow binary, words binary, counts binary, n long, m long")
-        built = packed.repartitionById(1 << bits, F.col("part")).mapInArrow(build, "tokens long, words long")
+        packed = arrow_map(texts, _counted(bits), "part int, contexts binary, follow binary, words binary, counts binary, n long, m long")
+        built = packed.repartitionById(2 << bits, F.col("part")).mapInArrow(build, "tokens long, words long")
         tokens, words = staged(built, "language-model").agg(F.sum("tokens"), F.sum("words")).first()
     return Model(folder, bits, tokens or 0, words or 0)
 
@@ -172,40 +186,57 @@ def _code(chance: np.ndarray) -> np.ndarray:
 _CHANCES = 2.0 ** (-np.arange(256) / 8)
 
 
-def _scores(model: Model, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Per text: tokens, tokens known, and log10 probability by words alone and by the model."""
-    tokens, sizes = _tokens(texts)
-    kinds, which = np.unique(tokens, return_inverse=True)
-    seen, start, end = (np.zeros(len(kinds), np.int64) for _ in range(3))
-    edges = np.searchsorted(_part(kinds, model.bits), np.arange((1 << model.bits) + 1))
+def _known(model: Model, level: int, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For distinct contexts in order: their counts and where their successors start and end
+    within their trie parts; then where each part's contexts begin."""
+    seen, start, end = (np.zeros(len(contexts), np.int64) for _ in range(3))
+    edges = np.searchsorted(_part(contexts, model.bits), np.arange((1 << model.bits) + 1))
     for part in np.flatnonzero(np.diff(edges)):
         own = slice(edges[part], edges[part + 1])
-        if (trie := _load(model.folder, int(part))) is not None:
-            at = trie[0].find(_key(kinds[own], model.bits))
+        if (trie := _load(model.folder, (level << model.bits) + int(part))) is not None:
+            at = trie[0].find(_key(contexts[own], model.bits))
             ok = np.flatnonzero(at >= 0)
             seen[own][ok], start[own][ok], end[own][ok] = trie[2][at[ok]], trie[1].at(at[ok]), trie[1].at(at[ok] + 1)
-    alone = (seen + 1) / (model.tokens + model.words + 1)
-    before = np.concatenate([[np.searchsorted(kinds, END)], which[:-1]])
-    # What the context leaves to words that did not follow it, shared as by their counts.
-    chance = np.where(seen > 0, DISCOUNT * (end - start) / np.maximum(seen, 1), 1.0)[before] * alone[which]
+    return seen, start, end, edges
+
+
+def _after(model: Model, level: int, known: tuple[np.ndarray, ...], before: np.ndarray, marks: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The chance of each token after its context, the one at ``before`` in ``known``;
+    ``shorter`` has the chances by a shorter context."""
+    seen, start, end, edges = known
+    # What the context leaves to words that did not follow it, shared as by the shorter one.
+    chance = np.where(seen > 0, DISCOUNT * (end - start) / np.maximum(seen, 1), 1.0)[before] * shorter
     order = np.argsort(before, kind="stable")
     cuts = np.searchsorted(before[order], edges)
-    marks = (kinds >> _H32).astype(np.uint32)
     for part in np.flatnonzero(np.diff(cuts)):
         own = order[cuts[part]:cuts[part + 1]]
-        if (trie := _load(model.folder, int(part))) is not None:
-            at = successor(trie[3], start[before[own]], end[before[own]], marks[which[own]])
+        if (trie := _load(model.folder, (level << model.bits) + int(part))) is not None:
+            at = successor(trie[3], start[before[own]], end[before[own]], marks[own])
             chance[own[at >= 0]] += _CHANCES[trie[4][at[at >= 0]]]
+    return chance
+
+
+def _scores(model: Model, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Per text: tokens, tokens known, and log10 probability by words alone and by the model."""
+    tokens, sizes = _tokens(texts)
+    kinds, which = np.unique(tokens, return_inverse=True)
+    known = _known(model, 0, kinds)
+    alone = ((known[0] + 1) / (model.tokens + model.words + 1))[which]
+    marks = (tokens >> _H32).astype(np.uint32)
+    one, two = _contexts(tokens)
+    chance = _after(model, 0, known, np.searchsorted(kinds, one), marks, alone)
+    pairs, before = np.unique(two, return_inverse=True)
+    chance = _after(model, 1, _known(model, 1, pairs), before, marks, chance)
     firsts = np.cumsum(sizes) - sizes
     total = lambda x: np.add.reduceat(x, firsts)
-    return sizes, total((seen > 0).astype(np.int64)[which]), total(np.log10(alone)[which]), total(np.log10(np.minimum(chance, 1)))
+    return sizes, total((known[0] > 0).astype(np.int64)[which]), total(np.log10(alone)), total(np.log10(np.minimum(chance, 1)))
 
 
 def score_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the text's words and its end, each given the
-    word before; ``base_score`` takes each word's own frequency, with one added to all
+    two words before; ``base_score`` takes each word's own frequency, with one added to all
     counts. ``n_known`` counts tokens that the training texts have. Null counts as an
     empty text, which is an end token alone. Other columns are kept; those with one of
     the four names are replaced.
