@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,17 @@ from eventide.llm.patterns import WORD, once, row_key
 from eventide.llm.stage import staged
 from eventide.operators.sizing import broadcast_if_small
 
-#: Words at a 1 must agree, those at a 0 may differ. The two masks skip words at
-#: different distances, so that regular changes do not escape both.
-SEEDS = ("11011011", "1101111011")
+#: By an item's least number of words: words at a 1 must agree, those at a 0 may differ.
+#: Wherever a fifth of such an item's words (or of 25 in a row) have changed, one of its
+#: masks still fits between the changes. Shorter items have to occur whole.
+SEEDS = {15: ("111011", "11111"), 10: ("11101", "1111"), 5: ("1111", "11011", "11101", "10111")}
 #: An overlap is at most so many words long, of which so many in a hundred agree.
-STRETCH, PERCENT, LEAST_WORDS = 25, 80, 5
+STRETCH, PERCENT = 25, 80
+
+
+def seeds_for(size: int) -> tuple[str, ...]:
+    """The masks that find an item of ``size`` words."""
+    return next((masks for least, masks in SEEDS.items() if size >= least), ("1" * size,))
 
 
 def _words(text: Column) -> Column:
@@ -34,15 +41,14 @@ def seed_hashes(words: Column, seeds: Sequence[str]) -> Column:
     return once(marks, lambda m: F.concat(*[lay(m, s) for s in seeds]))
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Sequence[str] = SEEDS, item_col: str = "item_id",
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, item_col: str = "item_id", id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
     """``docs`` with ``items``: the benchmark items whose passages they hold, sorted.
 
     Texts are compared as lower-case words, without punctuation. Where a seed's hash
     agrees, document and item are laid over each other; the document holds the item if
     some stretch of 25 words of it (or all of a shorter item) agrees in 80% of its words.
-    Items shorter than the shortest seed must occur whole and unchanged; those of fewer
-    than five words, and null ones, are ignored.
+    So items of fewer than five words must occur unchanged. Those without words are ignored.
 
     Only hits leave the rows they were found in, and only documents with hits are read
     again. The benchmark's hashes are broadcast when they are few, else joined by a
@@ -50,20 +56,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Sequence[st
     are judged by their own texts. Other columns are kept; one named ``items`` is replaced.
     """
     tests = staged(benchmark.select(F.col(item_col).alias("item"), _words(F.col(text_col)).alias("passage"))
-                   .where(F.size("passage") >= LEAST_WORDS).distinct(), "benchmark-words")
-    shortest = min(map(len, seeds))
-    sizes = [r[0] for r in tests.where(F.size("passage") < shortest).select(F.size("passage")).distinct().collect()]
-    short = ["1" * n for n in sorted(sizes)]  # fewer than the shortest seed has places
+                   .where(F.size("passage") > 0).distinct(), "benchmark-words")
+    size = F.least(F.size("passage"), F.lit(max(SEEDS)))  # longer items share their masks
+    sizes: dict[tuple[str, ...], list[int]] = {}
+    for (n,) in tests.select(size).distinct().collect():
+        sizes.setdefault(seeds_for(n), []).append(n)
+    seeds = sorted({seed for masks in sizes for seed in masks})
+
     def laid(some: DataFrame, used: Sequence[str]) -> DataFrame:
         return some.select("item", "passage", F.explode(seed_hashes(F.col("passage"), used)).alias("seed"))
 
-    table = laid(tests.where(F.size("passage") >= shortest), seeds)
-    for whole in short:
-        table = table.unionByName(laid(tests.where(F.size("passage") == len(whole)), [whole]))
+    table = reduce(DataFrame.unionByName, [laid(tests.where(size.isin(own)), masks) for masks, own in sizes.items()] or [laid(tests, SEEDS[15])])
     table = staged(table.select("item", "passage", F.col("seed.at").alias("item_at"), F.col("seed.hash").alias("hash")), "benchmark-seeds")
 
     keyed = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text")).where("text is not null")
-    marks = keyed.select("key", F.explode(seed_hashes(_words(F.col("text")), [*seeds, *short])).alias("seed"))
+    marks = keyed.select("key", F.explode(seed_hashes(_words(F.col("text")), seeds or SEEDS[15])).alias("seed"))
     hits = marks.select("key", F.col("seed.at").alias("at"), F.col("seed.hash").alias("hash")).join(
         broadcast_if_small(table.select("hash", "item", "item_at")), "hash")
     # One row for each way that an item lies on a document, however many seeds agree.
@@ -73,12 +80,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Sequence[st
 
     def holds(words: Column, way: Column) -> Column:
         size = F.size(way["passage"])
-        stretch = F.when(size < shortest, size).otherwise(F.least(size, F.lit(STRETCH)))
-        least = F.when(size < shortest, F.lit(100)).otherwise(F.lit(PERCENT))
+        stretch = F.least(size, F.lit(STRETCH))
         agree = F.transform(way["passage"], lambda w, i: F.when(
             (i + way["shift"] >= 0) & F.coalesce(F.get(words, i + way["shift"]) == w, F.lit(False)), 1).otherwise(0))
         return once(agree, lambda a: F.exists(F.sequence(F.lit(1), size - stretch + 1), lambda i: F.aggregate(
-            F.slice(a, i, stretch), F.lit(0), lambda x, y: x + y) * 100 >= least * stretch))
+            F.slice(a, i, stretch), F.lit(0), lambda x, y: x + y) * 100 >= PERCENT * stretch))
 
     found = keyed.join(broadcast_if_small(per_doc), "key").select("key", once(_words(F.col("text")), lambda words: F.transform(
         F.filter("ways", lambda way: holds(words, way)), lambda way: way["item"])).alias("items"))
