@@ -67,8 +67,12 @@ NAMES = (
     ("gpl-3.0", "general", r"(?:gnu )?general public license,? (?:version |v)3"),
     ("isc", "isc", r"isc license"),
     ("lgpl", "general", r"(?:gnu )?(?:lesser|library) general public license"),
+    ("lgpl-2.0", "general", r"(?:gnu )?(?:lesser|library) general public license,? (?:version |v)2(?:\.0)?(?!\.?\d)"),
+    ("lgpl-2.1", "general", r"(?:gnu )?(?:lesser|library) general public license,? (?:version |v)2\.1"),
+    ("lgpl-3.0", "general", r"(?:gnu )?(?:lesser|library) general public license,? (?:version |v)3(?:\.0)?"),
     ("lppl-1.3c", "latex", r"latex project public license"),
-    ("mit", "mit", r"(?:mit|expat)(?: \(expat\))? license"),
+    ("mit", "mit", r"mit(?: \(expat\))? license"),
+    ("mit", "expat", r"expat license"),
     ("mpl-1.1", "mozilla", r"mozilla public license,? (?:version |v)?1\.1"),
     ("mpl-2.0", "mozilla", r"mozilla public license,? (?:version |v)?2(?:\.0)?"),
     ("ms-pl", "microsoft", r"microsoft public license"),

@@ -1,11 +1,14 @@
 """License labels against plain matching, and the rules' order. Texts are made up."""
 
 import re
+from itertools import product
+from re import _constants as op
+from re import _parser
 
 import pytest
 
 from eventide.llm.jobs import license_statements
-from eventide.llm.licenses import find_licenses
+from eventide.llm.licenses import catalogue, find_licenses
 from tests.conftest import data_dir
 
 PHRASES = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
@@ -31,6 +34,37 @@ def labels(spark, *texts):
     return [(r.labels, r.score) for r in find_licenses(docs).orderBy("doc_id").collect()]
 
 
+def samples(items):
+    """Texts that a parsed regex matches, with each of its alternatives in one at least."""
+    ways = []
+    for kind, value in items:
+        if kind is op.LITERAL:
+            ways.append([chr(value)])
+        elif kind is op.IN:
+            ways.append([chr(v) for k, v in value if k is op.LITERAL] or [" "])
+        elif kind is op.SUBPATTERN:
+            ways.append(samples(value[3]))
+        elif kind is op.BRANCH:
+            ways.append([text for way in value[1] for text in samples(way)])
+        elif kind is op.MAX_REPEAT:
+            ways.append([""] * (value[0] == 0) + samples(value[2]))
+        else:
+            assert kind in (op.AT, op.ASSERT_NOT)
+    return ["".join(way) for way in product(*ways)]
+
+
+def test_every_match_has_its_keywords():
+    for rule in catalogue():
+        for text in samples(_parser.parse(rule.regex)):
+            assert re.search(rule.regex, text) and all(w in text.lower() for w in rule.keywords), (rule, text)
+
+
+def test_names_and_tags_of_one_license(spark):
+    got = labels(spark, "released under the Expat license", "SPDX-License-Identifier: LGPL-2.1-or-later", "SPDX-License-Identifier: LGPL-3.0-only",
+                 "GNU Lesser General Public License, version 2.1", "GNU Library General Public License v2")
+    assert [found for found, _ in got] == [["mit"], ["lgpl-2.1"], ["lgpl-3.0"], ["lgpl-2.1"], ["lgpl-2.0"]]
+
+
 def test_containment_and_priority(spark):
     got = labels(
         spark, None, "", "Released under the MIT License.", "SPDX-License-Identifier: GPL-3.0-or-later",
