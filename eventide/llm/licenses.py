@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.license_texts import SENTENCES
 from eventide.llm.patterns import GAP, WORD, once, places
 
 
@@ -98,9 +99,12 @@ NAMES = (
 
 
 def catalogue() -> list[Rule]:
-    """The base phrases, and four rules for each name: its tag, a grant, a notice and
-    the bare name, from the most telling to the least."""
+    """The base phrases, sentences of the license texts, and four rules for each name: its
+    tag, a grant, a notice and the bare name, from the most telling to the least."""
     out = list(BASE_RULES)
+    for line in SENTENCES.strip().splitlines():
+        label, priority, keywords, sentence = line.split(" | ")
+        out.append(phrase(sentence, label)._replace(keywords=keywords.split(), priority=int(priority), sure=0.9))
     for label, keyword, name in NAMES:
         words = [keyword, "licen"] if "licen" in name else [keyword]
         out += [

@@ -65,6 +65,20 @@ def test_names_and_tags_of_one_license(spark):
     assert [found for found, _ in got] == [["mit"], ["lgpl-2.1"], ["lgpl-3.0"], ["lgpl-2.1"], ["lgpl-2.0"]]
 
 
+def test_texts_that_name_no_license(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+    // of this software and associated documentation files (the "Software"), to deal"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met: ..."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+# purpose with or without fee is hereby granted, provided that the above copyright notice and"""
+    gpl = """under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or"""
+    three = bsd + "Neither the name of the owner nor the names of its\n contributors may be used to endorse or promote products derived from\n this software"
+    got = labels(spark, mit, bsd, isc, gpl, three, "Permission to use this room is hereby granted")
+    assert [found for found, _ in got] == [["mit"], ["bsd"], ["isc"], ["gpl-3.0"], ["bsd", "bsd-3-clause"], []]
+
+
 def test_containment_and_priority(spark):
     got = labels(
         spark, None, "", "Released under the MIT License.", "SPDX-License-Identifier: GPL-3.0-or-later",
