@@ -39,7 +39,7 @@ RULES = (
     Rule("stripe", r"(?:sk|rk)_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("private", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
-    Rule("login", r"://[^\s:/@]{1,99}:[^\s:/@]{1,99}@"),
+    Rule("login", r"://[^\s:/@]++:[^\s:/@]++@"),
 )
 
 #: Most texts that one stretch of a regex may stand for before it is cut.
