@@ -33,16 +33,37 @@ def plain_form(url: Column) -> Column:
     return F.concat(F.regexp_replace(host_of(url), r"^(www|m)\.", ""), path, F.lit("?"), kept)
 
 
+def resolved(target: Column, source: Column) -> Column:
+    """The whole address of a link ``target`` on the page ``source``, as browsers read it.
+
+    A target may leave out the scheme, the host, the folder or the whole path; steps like
+    ``..`` are taken. Null for other schemes (``mailto:``), and without a host in either.
+    """
+    site, page = F.regexp_extract(source, r"^[\s\S]*?://[^/?#]*", 0), path_of(source)
+    query = F.regexp_extract(source, r"^[^?#]*(\?[^#]*)", 1)
+    path, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"^[^?#]*([\s\S]*)", 1)
+    full = F.when(path.startswith("/"), path).otherwise(F.concat(F.regexp_extract(page, r"^[\s\S]*/", 0), path))
+    steps = F.split(F.regexp_replace(full, r"^/", ""), "/", -1)
+    # A last step of dots names a folder, so it leaves an empty name behind.
+    steps = F.when(F.element_at(steps, -1).isin(".", ".."), F.array_append(steps, F.lit(""))).otherwise(steps)
+    taken = F.aggregate(steps, F.expr("cast(array() as array<string>)"), lambda done, step: F.when(
+        step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(F.array_append(done, step)))
+    return (F.when(F.rlike(target, F.lit("(?i)^[a-z][a-z0-9+.-]*://")), target)
+            .when(F.rlike(target, F.lit("(?i)^[a-z][a-z0-9+.-]*:")) | (site == ""), None)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(path == "", F.concat(site, page, F.when(rest.startswith("?"), rest).otherwise(F.concat(query, rest))))
+            .otherwise(F.concat(site, F.lit("/"), F.array_join(taken, "/"), rest)))
+
+
 def declared_targets(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(source, target)``: where pages say that they live, by a canonical link or a
-    refresh to another address. Targets without a host are taken from the page's own."""
+    refresh to another address, each as its whole address."""
     tags = F.regexp_extract_all(html_col, F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
     telling = F.filter(tags, lambda t: F.rlike(t, F.lit(r"""(?i)\brel\s*=\s*["']?canonical\b|\bhttp-equiv\s*=\s*["']?refresh\b""")))
     links = pages.where(F.col(url_col).isNotNull() & F.col(html_col).isNotNull()).select(F.col(url_col).alias("source"), F.explode(telling).alias("tag"))
     to = F.regexp_extract("tag", r"""(?i)(?:\bhref\s*=\s*["']?|\burl\s*=\s*["']?)([^"'>\s]+)""", 1)
-    own = F.regexp_extract("source", r"^[\s\S]*?://[^/?#]*", 0)
-    whole = F.when(F.contains(to, F.lit("://")), to).when(to.startswith("//"), F.concat(F.lit("http:"), to)).when(to.startswith("/"), F.concat(own, to))
-    return links.select("source", whole.alias("target")).where("target is not null")
+    return links.select("source", to.alias("to")).where("to != ''").select(
+        "source", resolved(F.col("to"), F.col("source")).alias("target")).where("target is not null")
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """URL verdicts against plain rules, and their spread over aliases. Pages are made up."""
 
 import re
+from urllib.parse import urljoin
 
 import pytest
 
 from eventide.llm.jobs import URL_RULES, url_verdicts
-from eventide.llm.url_filter import judge_urls
+from eventide.llm.url_filter import declared_targets, judge_urls
 from tests.conftest import data_dir
 
 
@@ -26,6 +27,17 @@ def test_rules_equal_plain_matching(spark, scale):
         assert (r.host, r.path, r.rule) == (host, path, rule) and r.verdict == (verdict or r.verdict) and r.verdict in ("allow", "block")
 
 
+def test_targets_relative_to_the_page(spark):
+    links = ["page.html", "../a", "?id=3", "./b/../c?x=../y", "/d/./e/..", "../../../up", "..", ".", "#part", "//h.net/z", "http://h.net/q", "f?to=http://h.net/"]
+    sources = ["http://s.net/one/two/three?k=1", "http://s.net/one/", "http://s.net/top"]
+    pages = [(s, f'<link rel="canonical" href="{to}">') for s in sources for to in links] + [(sources[0], '<link rel=canonical href="mailto:a">'), ("bare", "<link rel=canonical href=x>")]
+    got = declared_targets(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(map(tuple, got)) == sorted((s, urljoin(s, to)) for s in sources for to in links)
+    rules = spark.createDataFrame([("s.net", "/one/a", "block")], "host string, path string, verdict string")
+    pages = [(1, "http://s.net/one/a", None), (2, "http://s.net/one/two/x", '<link rel=canonical href="../a">'), (3, "http://s.net/one/y", '<meta http-equiv=refresh content="0; url=a">')]
+    assert {r.verdict for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()} == {"block"}
+
+
 def test_decisions_reach_aliases(spark):
     canonical = lambda to: f'<html><LINK href="{to}" rel=canonical></html>'
     pages = [
