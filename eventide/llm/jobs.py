@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import session
+from eventide.llm.bpe import decode_ids, encode_texts
 from eventide.llm.decontaminate import benchmark_overlaps
 from eventide.llm.exact_dedup import exact_duplicates
 from eventide.llm.language_model import held_out, score_texts, train
+from eventide.llm.lexical_search import search
 from eventide.llm.licenses import BASE_RULES, find_licenses
 from eventide.llm.mixing import mixture, word_count
 from eventide.llm.near_dedup import near_duplicates
 from eventide.llm.quality import grade_documents, train_quality
 from eventide.llm.secrets import find_secrets, span_text
 from eventide.llm.shards import write_shards
+from eventide.llm.stage import staged
 from eventide.llm.url_filter import judge_urls
 
 #: Host, path and verdict.
@@ -132,3 +135,20 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = train(docs.where("not held_out"), session.new_work_dir(spark, "language-model"))
     return score_texts(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def token_digests(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """How many byte-pair tokens each document has, with digests of them and of the text they decode to.
+
+    ``tokenizer`` is a ``tokenizer.json``, by default the 50k byte-level one in the folder
+    that ``TOKENIZER_DIR`` names. The encoded documents are written as a table first.
+    """
+    content = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text("utf-8")
+    coded = staged(encode_texts(_table(spark, tables, "documents"), content), "token-ids")
+    return decode_ids(coded, content).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))

@@ -26,6 +26,10 @@ LOWER[65:91] += 32
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Bytes outside terms, which are runs of ASCII letters, digits and anything beyond ASCII.
+MARKS = np.arange(256) < 0x80
+MARKS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = False
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values."""
@@ -62,10 +66,10 @@ def buffer_of(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array | pa.ChunkedArray, prefix: int | None = None, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and the range of each text in them.
 
-    A-Z are lowered; words are runs of characters other than white space. Text ``i``
+    A-Z are lowered; words are runs of bytes outside ``gaps``, which are white space. Text ``i``
     owns ``hashes[bounds[i]:bounds[i + 1]]``. With ``prefix`` only so many first bytes
     of each word count.
     """
@@ -78,14 +82,14 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, prefix: int | None = None) ->
     while at < size:
         end = min(at + BLOCK, size)
         if end < size:
-            cut = np.flatnonzero(SPACE[data[at:end]] | edge[at + 1:end + 1])
+            cut = np.flatnonzero(gaps[data[at:end]] | edge[at + 1:end + 1])
             if len(cut):
                 end = at + int(cut[-1]) + 1
             else:  # one word fills the block: go on to its end
-                while end < size and not (edge[end] or SPACE[data[end]]):
+                while end < size and not (edge[end] or gaps[data[end]]):
                     end += 1
         block = data[at:end]
-        inside = ~SPACE[block]
+        inside = ~gaps[block]
         first = inside.copy()
         first[1:] &= ~inside[:-1] | edge[at + 1:end]
         last = inside.copy()
