@@ -19,9 +19,25 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Spark's plain parser gives up on a single string longer than this.
+LONG_TEXT = 20_000_000
+# The other parser then has to be as strict.
+STRICT = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse(text: Column | str) -> Column:
-    """Parse JSON text to a variant; null when the text is not JSON."""
-    return F.try_parse_json(col_(text))
+    """Parse JSON text to a variant; null when the text is not JSON.
+
+    Also null for JSON beyond the 128 MiB that a variant can hold, see ``too_large``.
+    """
+    t = col_(text)
+    return F.coalesce(F.try_parse_json(t), F.when(F.length(t) > LONG_TEXT, F.from_json(t, "variant", STRICT)))
+
+
+def too_large(text: Column | str, parsed: Column | str) -> Column:
+    """Whether ``text`` is a JSON object that ``parse`` could not hold."""
+    t = col_(text)
+    return col_(parsed).isNull() & (F.length(t) > LONG_TEXT) & F.json_object_keys(t).isNotNull()
 
 
 def field(v: Column | str, path: str) -> Column:

@@ -24,7 +24,8 @@ ISO_PREFIX = r"^\d{4}-\d{2}"
 ISO_TEXT = (
     r"\A\d{4}-\d{2}(-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?\s?([Zz]|[+-]\d{2}(:?\d{2})?)?)?)?\z"
 )
-RFC1123_PATTERN = "d MMM yyyy HH:mm:ss z"
+# RFC 1123 text names its zone (GMT) or gives its offset (+0200).
+RFC1123_PATTERNS = ("d MMM yyyy HH:mm:ss z", "d MMM yyyy HH:mm:ss xx")
 
 
 def _exact_number(v: Column) -> Column:
@@ -42,10 +43,10 @@ def ms_from_number(num: Column) -> Column:
 def ms_from_text(s: Column) -> Column:
     """Epoch ms from ISO 8601 or RFC 1123 text, null when it is neither."""
     # Spark's cast needs seconds; ISO 8601 allows hh:mm, so add ":00" where it is missing.
-    iso = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=$|[Zz+-])", "$1:00")
+    iso = F.regexp_replace(F.replace(s, F.lit(","), F.lit(".")), r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=$|[Zz+-])", "$1:00")
     iso_ts = F.when(s.rlike(ISO_TEXT), iso.try_cast("timestamp"))
     rfc = F.regexp_replace(s, r"^\s*[A-Za-z]{3},\s*", "")
-    rfc_ts = F.when(~s.rlike(ISO_PREFIX), F.try_to_timestamp(rfc, F.lit(RFC1123_PATTERN)))
+    rfc_ts = F.when(~s.rlike(ISO_PREFIX), F.coalesce(*[F.try_to_timestamp(rfc, F.lit(p)) for p in RFC1123_PATTERNS]))
     return F.unix_millis(F.coalesce(iso_ts, rfc_ts))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import join_null_safe
+from eventide.operators.ordered import join_null_safe, running
 from eventide.operators.sizing import broadcast_if_bounded, broadcast_if_small
 
 
@@ -133,3 +133,29 @@ def clip_at_boundary(events: DataFrame, chunk_keys: DataFrame | None = None) ->
     # bounds keeps the result a subset of the plain range filter when a bound is missing.
     inside = (ts >= F.col("chunk_start_ts")) & (ts < F.col("chunk_end_ts"))
     return joined.where(before_stop & inside).drop("_stop")
+
+
+def missing_ranges(layout: DataFrame, pages: DataFrame) -> DataFrame:
+    """Time ranges of every chunk that paging never got a usable page for.
+
+    ``layout`` has the chunks (run_id, chunk_id and bounds); ``pages`` has the pages' run_id,
+    chunk_id, ``requested`` (the time the request asked to go on from; null for none known),
+    ``at_end`` (it asked for the chunk's end), ``answers`` and ``next_ts`` (where an
+    answering page says to go on). Every such time is a position in its chunk, and one that
+    no page answered is still open. Open positions without an answered one between them
+    form one range, from the answered position below (or the chunk's start) up to the
+    highest of them. Copies of pages change nothing.
+    """
+    bounds = broadcast_if_small(layout.select("run_id", "chunk_id", "chunk_start_ts", "chunk_end_ts"))
+    end = F.col("chunk_end_ts")
+    asked = pages.join(bounds, ["run_id", "chunk_id"]).select("run_id", "chunk_id", "chunk_start_ts", end, F.explode(F.array(
+        F.struct(F.when(F.col("at_end"), end).otherwise(F.col("requested")).alias("ts"), F.col("answers").alias("answered")),
+        F.struct(F.col("next_ts").alias("ts"), F.lit(False).alias("answered")))).alias("p"))
+    ends = layout.select("run_id", "chunk_id", "chunk_start_ts", end, F.struct(end.alias("ts"), F.lit(False).alias("answered")).alias("p"))
+    positions = asked.unionByName(ends).where("p.ts is not null").withColumn("ts", F.least("p.ts", end)).where("ts > chunk_start_ts")
+    keys = ["run_id", "chunk_id", "chunk_start_ts"]
+    settled = positions.groupBy(*keys, "ts").agg(F.bool_or("p.answered").alias("answered")).withColumn(
+        "done", F.when(F.col("answered"), F.col("ts")))
+    placed = running(settled, keys, ["ts"], F.floor(F.col("ts") / DAY_MS), carries=["done"])
+    open_ = placed.where("not answered").groupBy(*keys, "carried_done").agg(F.max("ts").alias("range_end"))
+    return open_.select("run_id", "chunk_id", F.coalesce("carried_done", "chunk_start_ts").alias("range_start"), "range_end")

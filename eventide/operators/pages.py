@@ -14,11 +14,13 @@ and holds no items.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import json as J
 from eventide.functions.timestamps import normalize_timestamp
+from eventide.operators.sizing import BROADCAST_MAX_ROWS
 
 PAGE_KEYS = [
     "page_id", "run_id", "chunk_id", "chunk_start_ts", "chunk_end_ts", "page_seq",
@@ -27,14 +29,33 @@ PAGE_KEYS = [
 
 
 def distinct_pages(feed_pages: DataFrame) -> DataFrame:
-    """One row per page_id: rows that share a page_id are exact copies of one landing."""
-    return feed_pages.dropDuplicates(["page_id"])
+    """One row per page_id: rows that share a page_id are exact copies of one landing.
+
+    Few pages have copies, so these are found from the ids and the rows' places in their
+    files, and dropped where they are read: no body is shuffled. Rows that do not come
+    straight from files, or more repeated pages than can be broadcast, are grouped instead.
+    """
+    try:
+        placed = feed_pages.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    except AnalysisException:  # no file behind these rows
+        return feed_pages.dropDuplicates(["page_id"])
+    first = placed.groupBy("page_id").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeated = first.where("_n > 1").select("page_id", "_first")
+    found = repeated.limit(BROADCAST_MAX_ROWS + 1).count()
+    if not found:
+        return feed_pages
+    if found > BROADCAST_MAX_ROWS:
+        return feed_pages.dropDuplicates(["page_id"])
+    kept = placed.join(F.broadcast(repeated), "page_id", "left").where("_first is null or _place = _first")
+    return kept.select(*feed_pages.columns)
 
 
 def normalize_pages(pages: DataFrame) -> DataFrame:
     """Add shape, items (array of variants), item_count, has_more, next_cursor, total.
 
     The body column is replaced by the parsed items so later steps never parse twice.
+    A body that is a JSON object too large to parse (over 128 MiB) fails the job and names
+    its page; it is never taken for an invalid one.
     """
     doc = F.col("_doc")
     parsed = (
@@ -47,6 +68,8 @@ def normalize_pages(pages: DataFrame) -> DataFrame:
         .when(F.col("_flat").isNotNull()
               & J.kind(J.field(doc, "$.pagination")).startswith("OBJECT"), F.lit("paginated"))
         .when(F.col("_flat").isNotNull(), F.lit("flat"))
+        .when(J.too_large("body", doc), F.raise_error(F.concat(
+            F.lit("The body of page "), F.col("page_id").cast("string"), F.lit(" is too large to parse"))).cast("string"))
         .otherwise(F.lit("invalid"))
     )
     with_shape = parsed.withColumn("shape", shape)
@@ -146,12 +169,8 @@ def landed_events(feed_pages: DataFrame, payload: bool = True) -> DataFrame:
 
 
 def loadable_pages(feed_pages: DataFrame) -> DataFrame:
-    """Distinct pages that a load reads: status 200 with a recognised envelope.
-
-    The status test runs before copies are removed (copies agree on it), so error pages
-    never enter the shuffle."""
-    norm = normalize_pages(distinct_pages(feed_pages.where(F.col("http_status") == 200)))
-    return norm.where(F.col("shape") != "invalid")
+    """Pages that a load reads: status 200 with a recognised envelope. Copies stay."""
+    return normalize_pages(feed_pages.where(F.col("http_status") == 200)).where(F.col("shape") != "invalid")
 
 
 def in_chunk(ts: Column | None = None) -> Column:

@@ -380,3 +380,16 @@ def expiry_reseek_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         "matches",
         F.coalesce(F.col("expected_ts") == F.col("reseek_ts"), F.lit(False)),
     )
+
+
+def refetch_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time ranges of every chunk that still have to be fetched, because no usable page came from there.
+
+    A page is usable with status 200 and a known envelope. A chunk without pages is one
+    whole range.
+    """
+    pages = _norm(spark, tables_dir, copies_matter=False, where=F.col("run_id").isNotNull())
+    answers = F.coalesce(F.col("http_status") == 200, F.lit(False)) & (F.col("shape") != "invalid")
+    return C.missing_ranges(C.chunk_layout(landed.ingest_runs(spark, tables_dir)), pages.select(
+        "run_id", "chunk_id", decode_token_ts("request_cursor").alias("requested"), F.col("request_cursor").isNull().alias("at_end"),
+        answers.alias("answers"), F.when(answers & F.col("has_more"), decode_token_ts("next_cursor")).alias("next_ts")))

@@ -9,16 +9,15 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import session
-from eventide.functions import json as J
-from eventide.functions.timestamps import normalize_timestamp
 from eventide.operators import chunks as C
 from eventide.operators import dedupe as D
 from eventide.operators import ordered
 from eventide.operators import pages as P
+from eventide.operators import replay as R
 from eventide.operators import store as S
 from eventide.operators.sizing import broadcast_if_small
 from eventide.sources import landed
@@ -64,6 +63,45 @@ def incremental_load(spark: SparkSession, tables_dir: str, since: str = DEFAULT_
     return S.batch_rows(store, batch)
 
 
+def _loaded(spark: SparkSession, tables_dir: str, purpose: str) -> S.EventStore:
+    """A store over the given one after all committed loads, each a batch of its own."""
+    store = _store_for(spark, tables_dir, purpose)
+    ran = R.apply_loads(store, landed.feed_pages(spark, tables_dir), landed.load_batches(spark, tables_dir))
+    log.info("ran %d loads into %s", ran, store.path)
+    return store
+
+
+def load_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of every committed load: its pages, what it fetched and inserted, and what it rejected why.
+
+    Loads run one after another in the order of their commits, each over the pages of
+    its window, so a load that repeats another inserts nothing. Loads that broke off have
+    no row. The counts come from the page log and the rejects that the loads wrote.
+    """
+    store = _loaded(spark, tables_dir, "load_batch_report")
+    logged = store.log().groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_usable"), F.sum("fetched").alias("fetched"), F.sum("inserted").alias("inserted"))
+    reasons = [*R.PAGE_REASONS, *R.ITEM_REASONS]
+    rejected = store.read("rejects").groupBy("batch_id").agg(*[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+    loads = landed.load_batches(spark, tables_dir).where("committed_at is not null").withColumn("batch_id", F.col("load_id"))
+    counts = loads.join(logged, "batch_id", "left").join(rejected, "batch_id", "left").na.fill(
+        0, ["_usable", "fetched", "inserted", *reasons])
+    pages = (F.col("_usable") + F.col("http_error") + F.col("bad_body")).alias("pages")
+    return counts.select("load_id", "committed_at", pages, *R.PAGE_REASONS, "fetched", "inserted", *R.ITEM_REASONS)
+
+
+def compact_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event store after all committed loads, with their small batches merged into few files.
+
+    ``load_id`` names the load that appended a row and is null for rows that were there
+    before; such a row's ``ingested_at`` is the load's commit time. Merging changes no row.
+    """
+    store = _loaded(spark, tables_dir, "compact_store")
+    log.info("merged %d batches of %s", store.merge(), store.path)
+    appended = store.appended().select(*S.STORE_COLUMNS, F.col("batch_id").alias("load_id"))
+    return store.base_rows().select(*S.STORE_COLUMNS, F.lit(None).cast("long").alias("load_id")).unionByName(appended)
+
+
 def append_events(spark: SparkSession, tables_dir: str, batch_run: str = DEFAULT_BATCH_RUN) -> DataFrame:
     """Append one run's valid landed events (no range filter) to the event store.
 
@@ -86,85 +124,22 @@ def append_events(spark: SparkSession, tables_dir: str, batch_run: str = DEFAULT
     return base.unionByName(marked)
 
 
-QUARANTINE_STAGE_SCHEMA = (
-    "page_id long, run_id string, chunk_id int, fetched_at timestamp, pos int, reason string, "
-    "raw string, event_id string, kind string"
-)
-
-
 def quarantine(pages: DataFrame, stored_ids: DataFrame, work: str) -> DataFrame:
-    """Every landed page or item a load rejects, with its reason and raw JSON text.
+    """Every landed page or item that one load of ``pages`` rejects: page_id, pos, reason, raw.
 
-    Page rows (pos null): 'http_error' for a status other than 200, 'bad_body' for an
-    unrecognised envelope. Item rows of usable pages, first rule wins: 'not_object',
-    'no_string_id', 'empty_id', 'bad_timestamp', 'above_chunk' / 'below_chunk' (pages
-    with a run), 'repeat' (not the copy the load keeps), 'stored' (id already stored).
-
-    Bodies are parsed once: page rows and every item of usable pages are staged under
-    ``work`` in one job, and the reasons that need other rows (repeats, stored ids) are
-    computed from the staged items.
+    Pages (pos null) are rejected as 'http_error' or 'bad_body', items by the rules of
+    ``judge_pages`` and as 'repeat' (not the copy the load keeps) or 'stored' (the id is
+    stored already). Bodies are parsed once, into a table below ``work``.
     """
-    spark = pages.sparkSession
-    norm = P.normalize_pages(P.distinct_pages(pages.withColumn("_body", F.col("body"))))
-    status_ok = F.col("http_status") == 200
-    page_reason = (
-        F.when(F.col("http_status").isNull() | ~status_ok, F.lit("http_error"))
-        .when(F.col("shape") == "invalid", F.lit("bad_body"))
-    )
-    start, end = F.col("chunk_start_ts"), F.col("chunk_end_ts")
-    has_run = F.col("run_id").isNotNull()
-
-    def item_row(x: Column, i: Column) -> Column:
-        raw = F.to_json(x)
-        id_v = J.field(x, "$.id")
-        eid = F.when(J.kind(id_v) == "STRING", F.try_variant_get(id_v, "$", "string"))
-        ts = normalize_timestamp(J.field(x, "$.timestamp"))
-        reason = (
-            F.when(~raw.startswith("{"), F.lit("not_object"))
-            .when(eid.isNull(), F.lit("no_string_id"))
-            .when(eid == "", F.lit("empty_id"))
-            .when(ts.isNull(), F.lit("bad_timestamp"))
-            # A missing bound holds no event: the load drops such items, so they are
-            # quarantined as outside that side of the chunk.
-            .when(has_run & F.coalesce(ts >= end, F.lit(True)), F.lit("above_chunk"))
-            .when(has_run & F.coalesce(ts < start, F.lit(True)), F.lit("below_chunk"))
-        )
-        return F.struct(F.lit("item").alias("kind"), i.alias("pos"), reason.alias("reason"),
-                        raw.alias("raw"), eid.alias("event_id"))
-
-    page_row = F.struct(F.lit("page").alias("kind"), F.lit(None).cast("int").alias("pos"),
-                        page_reason.alias("reason"), F.col("_body").alias("raw"),
-                        F.lit(None).cast("string").alias("event_id"))
-    usable = status_ok & (F.col("shape") != "invalid")
-    rows = F.when(usable, F.transform("items", item_row)).otherwise(F.array(page_row))
-    staged_path = f"{work}/stage"
-    (norm.select("page_id", "run_id", "chunk_id", "fetched_at", F.explode(rows).alias("_r"))
-     .select("page_id", "run_id", "chunk_id", "fetched_at", "_r.*")
-     .write.partitionBy("kind").parquet(staged_path))
-    staged = spark.read.schema(QUARANTINE_STAGE_SCHEMA).parquet(staged_path)
-    page_rows = staged.where((F.col("kind") == "page") & F.col("reason").isNotNull())
-    items = staged.where(F.col("kind") == "item")
-    kept = items.where(F.col("reason").isNull())
-    winners = D.dedupe_events(kept, carry=()).select(
-        "event_id", F.col("page_id").alias("_wp"), F.col("pos").alias("_wpos")
-    )
-    # Only stored ids among the kept items matter. Semi-joining the store's ids with the
-    # staged items lets Spark cut them with a bloom filter of the staged ids in the scan
-    # (see ``new_events``), so the whole id column is not shuffled.
-    stored = (
-        stored_ids.select("event_id").join(kept.select("event_id"), "event_id", "left_semi")
-        .distinct().withColumn("_stored", F.lit(True))
-    )
-    late = (
-        kept.join(winners, "event_id").join(stored, "event_id", "left")
-        .withColumn("reason", F.when(
-            (F.col("page_id") != F.col("_wp")) | (F.col("pos") != F.col("_wpos")), F.lit("repeat")
-        ).when(F.col("_stored"), F.lit("stored")))
-        .where(F.col("reason").isNotNull())
-    )
+    judged, items = R.judge_pages(pages, f"{work}/stage")
+    kept = items.where("reason is null").withColumn("turn", F.lit(0))
+    runner = kept.sparkSession
+    with session.conf_scope(runner, session.id_filter_conf(runner, items.count())):
+        R.settle(kept, stored_ids).write.parquet(f"{work}/settled")
+    settled = runner.read.parquet(f"{work}/settled").drop("turn")
+    late = kept.join(settled, "event_id").withColumn("reason", R.late_reason())
     cols = ["page_id", "pos", "reason", "raw"]
-    early = items.where(F.col("reason").isNotNull())
-    return page_rows.select(*cols).unionByName(early.select(*cols)).unionByName(late.select(*cols))
+    return judged.select(*cols).unionByName(items.select(*cols)).unionByName(late.select(*cols)).where("reason is not null")
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,10 +151,7 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = session.new_work_dir(spark, "quarantine")
     rejects = quarantine(landed.feed_pages(spark, tables_dir),
                          landed.event_store(spark, tables_dir).select("event_id"), work)
-    items = spark.read.schema(QUARANTINE_STAGE_SCHEMA).parquet(f"{work}/stage")
-    with session.conf_scope(spark, session.id_filter_conf(
-            spark, items.where(F.col("kind") == "item").count())):
-        rejects.write.parquet(f"{work}/table")
+    rejects.write.parquet(f"{work}/table")
     table = spark.read.parquet(f"{work}/table")
     # One row per reason: the job report of what was rejected and why.
     report = {r.reason: r.n for r in table.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -25,6 +25,9 @@ INGEST_RUNS_SCHEMA = (
     "run_id string, range_lo long, range_hi long, chunk_count int, page_limit int, "
     "started_at timestamp, finished_at timestamp"
 )
+LOAD_BATCHES_SCHEMA = (
+    "load_id long, fetched_from timestamp, fetched_until timestamp, committed_at timestamp"
+)
 EVENT_STORE_SCHEMA = "event_id string, timestamp_ms long, payload string, ingested_at timestamp"
 
 SCHEMAS = {
@@ -32,6 +35,7 @@ SCHEMAS = {
     "commit_log": COMMIT_LOG_SCHEMA,
     "chunk_checkpoints": CHECKPOINTS_SCHEMA,
     "ingest_runs": INGEST_RUNS_SCHEMA,
+    "load_batches": LOAD_BATCHES_SCHEMA,
     "event_store": EVENT_STORE_SCHEMA,
 }
 
@@ -63,3 +67,7 @@ def ingest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "event_store")
+
+
+def load_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "load_batches")

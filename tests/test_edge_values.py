@@ -75,3 +75,34 @@ def test_texts_that_only_look_like_times(spark):
 def test_one_bound_is_an_error(spark):
     with pytest.raises(ValueError):
         chunks.filter_range(spark.range(1), start=3)
+
+
+def test_pages_with_huge_values_load_or_name_themselves(spark, monkeypatch):
+    """One long string is no reason to take a page for an invalid one."""
+    from pyspark.errors import PySparkException
+
+    from eventide.functions import json as J
+    from eventide.operators import pages as P
+
+    note = F.repeat(F.col("id").cast("string"), 33_000_000)
+    text = F.concat(F.lit('{"data":[{"id":"big","timestamp":1,"note":"'), note, F.lit('"}]}'))
+    pages = spark.range(1).select(F.lit(77).alias("page_id"), text.alias("body"))
+    events = P.explode_events(P.normalize_pages(pages)).select("shape", "event_id", "timestamp_ms").collect()
+    assert [tuple(r) for r in events] == [("flat", "big", 1000)]
+
+    # As if nothing longer than five characters could be parsed.
+    monkeypatch.setattr(J, "LONG_TEXT", 5)
+    monkeypatch.setattr(J, "parse", lambda text: F.when(F.length(text) <= 5, F.try_parse_json(text)))
+    small = spark.createDataFrame([(1, "{}"), (2, "no JSON at all"), (3, None), (4, "[1, 2, 3]")], "page_id long, body string")
+    assert {r.shape for r in P.normalize_pages(small).collect()} == {"invalid"}
+    with pytest.raises(PySparkException, match="page 5 is too large"):
+        P.normalize_pages(spark.createDataFrame([(5, '{"data": []}')], "page_id long, body string")).select("shape").collect()
+
+
+def test_offsets_and_commas_in_times(spark):
+    from eventide.functions.timestamps import ms_from_text
+
+    times = {"Sat, 10 Jan 2026 02:00:00 +0200": 1768003200000, "10 Jan 2026 00:00:00 GMT": 1768003200000,
+             "2026-01-10T02:00:00,5Z": 1768010400500, "2026-01-10T02:00:00.5Z": 1768010400500, "Sat, 10 Jan 2026": None, "1,5": None}
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select("t", ms_from_text(F.col("t")))
+    assert dict(map(tuple, rows.collect())) == times

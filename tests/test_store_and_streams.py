@@ -38,11 +38,11 @@ def test_replaying_a_batch_after_a_crash_changes_nothing(spark):
     clean = S.EventStore(spark, fresh("store-"), base=landed.table_path(tables, "event_store"))
     expected = S.load_pages(clean, pages, 0)
     st = S.EventStore(spark, fresh("store-"), base=landed.table_path(tables, "event_store"))
-    # A crash after the data write of batch 0 and before its log write: the rows are on
-    # storage but no log row commits them, so readers do not see them.
-    _, kept = S.stage_pages(pages, f"{st.path}/stage/batch_id=0")
+    # A crash after the data write of batch 0 and before a version lists it: the rows are
+    # on storage, but readers do not see them.
+    _, kept = S.stage_pages(pages, st.folder("stage"))
     kept.select("event_id", "timestamp_ms", "payload", "page_id", F.current_timestamp().alias("ingested_at")) \
-        .write.mode("overwrite").parquet(f"{st.data_path}/batch_id=0")
+        .write.parquet(st.folder("data"))
     assert st.appended().count() == 0
     # The restarted load replays batch 0 and ends where a clean load ends.
     assert S.load_pages(st, pages, 0) == expected
