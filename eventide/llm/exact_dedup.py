@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.bloom import likely_in
 from eventide.llm.stage import arrow_map, batch_limits, staged
 from eventide.llm.words import LOWER, buffer_of
 
@@ -92,11 +93,13 @@ def _equal_to_lead(texts: DataFrame, asked: DataFrame, kind: str, fields) -> Dat
     """Rows of ``asked`` (id, bytes, mark, lead) with ``same``: equal to the lead's text.
 
     Texts travel as chunks, and each chunk is compared with the lead's at its place, so
-    neither a huge text nor a group of many copies has to fit one task.
+    neither a huge text nor a group of many copies has to fit one task. Texts that nothing
+    is asked about stay where they are read.
     """
     leads = asked.select(F.col("lead").alias("id"), "bytes", "mark", "lead").distinct()
-    rows = texts.join(asked.unionByName(leads), "id").select("id", "text", "bytes", "mark", "lead")
+    both = asked.unionByName(leads)
     with batch_limits(texts.sparkSession):
+        rows = likely_in(texts, both, "id").join(both, "id").select("id", "text", "bytes", "mark", "lead")
         chunks = staged(arrow_map(rows, _chunks(fields), f"id {kind}, bytes long, mark array<long>, lead {kind}, number long, part binary"), "exact-chunks")
     first = chunks.where("id = lead").select("bytes", "mark", "lead", "number", F.col("part").alias("lead_part"))
     return chunks.where("id != lead").join(first, ["bytes", "mark", "lead", "number"]).groupBy(

@@ -17,7 +17,7 @@ from eventide import session
 from eventide.llm.elias_fano import EliasFano, successor
 from eventide.llm.shards import _files
 from eventide.llm.stage import arrow_map, batch_limits, staged
-from eventide.llm.words import mix, word_hashes
+from eventide.llm.words import mix, portions, word_hashes
 
 #: Stands after each text's words, and before its first one as their context.
 END = np.uint64(0)
@@ -246,7 +246,8 @@ def score_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFr
 
     @F.arrow_udf(f"struct<{shape}>")
     def judged(texts: pa.Array) -> pa.Array:
-        parts = _scores(model, texts) if len(texts) else [np.zeros(0)] * 4
+        some = [_scores(model, own) for own in portions(texts)]
+        parts = [np.concatenate(part) for part in zip(*some)] if some else [np.zeros(0)] * 4
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.StructArray.from_arrays([pa.array(p, k) for p, k in zip(parts, kinds)], names=[c.split()[0] for c in shape.split(", ")])
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide import session
 from eventide.llm.stage import arrow_map, batch_limits
-from eventide.llm.words import SPACE, buffer_of, word_hashes
+from eventide.llm.words import SPACE, buffer_of, portions, word_hashes
 
 BUCKETS = 1 << 22
 #: Most rated documents that a fit reads; those with the smallest hashes of their ids.
@@ -135,7 +135,8 @@ def train_quality(docs: DataFrame, ratings: DataFrame, top: int, id_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
 
     def prepare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(features(batch.column(1)), pa.list_(pa.int32()))], names=["grade", "f"])
+        rows = [row for some in portions(batch.column(1)) for row in features(some)]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int32()))], names=["grade", "f"])
 
     def learn(batches):
         grades, rows = [], []
@@ -167,9 +168,11 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, least: float = 0.5, id
 
     @F.arrow_udf("array<double>")
     def tails(texts: pa.Array) -> pa.Array:
-        rows = features(texts)
-        sure = np.array([len(r) > 0 for r in rows]).reshape(-1, 1)
-        return pa.array((shared.value.tails(rows) * sure).tolist(), pa.list_(pa.float64()))
+        out = []
+        for some in portions(texts):
+            rows = features(some)
+            out += (shared.value.tails(rows) * np.array([len(r) > 0 for r in rows]).reshape(-1, 1)).tolist()
+        return pa.array(out, pa.list_(pa.float64()))
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("expected_grade", "tails", "accepted")]
     rated = docs.select(*kept, tails(text_col).alias("tails"))

@@ -8,6 +8,7 @@ single word is longer than a block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK = 1 << 20
+PORTION = 4 << 20
 _MUL = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
 
@@ -66,6 +68,20 @@ def buffer_of(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def portions(texts: pa.Array, size: int = PORTION) -> Iterator[pa.Array]:
+    """``texts`` in turn, each time as many as hold about ``size`` bytes, or one.
+
+    What a task keeps for each byte of text then depends on ``size`` and not on its batches.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts[start:end]
+        start = end
+
+
 def word_hashes(texts: pa.Array | pa.ChunkedArray, prefix: int | None = None, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and the range of each text in them.
 

@@ -49,3 +49,13 @@ def test_chunks_combine_in_any_grouping():
         for x in data.tolist():
             value = (value * field[1] + x + 1) % field[0]
         assert fingerprint(data, (field,)) == [value]
+
+
+def test_the_filter_keeps_every_row_with_a_partner(spark):
+    from eventide.llm.bloom import likely_in
+
+    rows = spark.range(20_000).selectExpr("cast(id as string) as id", "id as n")
+    keys = rows.where("n % 50 = 7").select("id")
+    kept = {r.id for r in likely_in(rows, keys, "id").collect()}
+    assert {r.id for r in keys.collect()} <= kept and len(kept) < 1500
+    assert likely_in(rows, keys.limit(0), "id").count() == 0 and likely_in(rows.limit(0), keys, "id").count() == 0
