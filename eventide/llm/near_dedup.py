@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide import session
+from eventide.llm.bloom import likely_in
 from eventide.llm.components import connected_components
 from eventide.llm.stage import arrow_map, batch_limits, staged
 from eventide.llm.words import mix, shingle_sets
@@ -18,6 +19,8 @@ from eventide.llm.words import mix, shingle_sets
 CIRCLE = 1 << 22
 #: A pair at similarity 0.8 shares no band once in four million times.
 BANDS, ROWS = 50, 6
+#: Bits of each signature coordinate that are compared before any text is read.
+PLANES = 4
 
 
 @lru_cache(maxsize=1)
@@ -48,17 +51,41 @@ def band_keys(sig: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return key.view(np.int64)
 
 
+def sketch(sig: np.ndarray) -> np.ndarray:
+    """The lowest ``PLANES`` bits of every coordinate, as one row of bits for each of them."""
+    words = -(-len(sig) // 64)
+    planes = np.zeros((PLANES, words * 64), bool)
+    planes[:, :len(sig)] = sig >> np.arange(PLANES, dtype=np.uint32)[:, None] & 1
+    return np.packbits(planes, axis=1, bitorder="little").view(np.int64).reshape(-1)
+
+
+def _close(a: str, b: str, coordinates: int, percent: int) -> Column:
+    """Whether two sketches may be those of sets with a similarity of ``percent`` / 100.
+
+    Coordinates agree as often as the sets are alike, and by chance. Five standard
+    deviations are allowed, so one link in some three million is lost.
+    """
+    words = -(-coordinates // 64)
+    differ = lambda i: F.bit_count(reduce(Column.bitwiseOR, (
+        F.col(a)[plane * words + i].bitwiseXOR(F.col(b)[plane * words + i]) for plane in range(PLANES))))
+    apart = (1 - percent / 100) * (1 - 2.0 ** -PLANES)
+    most = coordinates * apart + 5 * (coordinates * apart * (1 - apart)) ** 0.5
+    return reduce(Column.__add__, (differ(i) for i in range(words))) <= int(most)
+
+
 def _signatures(words: int, bands: int, rows: int):
     def fn(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, marks, keys = [], [], []
+        sizes, marks, keys, sketches = [], [], [], []
         for s in shingle_sets(batch.column(1), words):
             sizes.append(len(s))
             # The set's own fingerprint: equal sets have equal ones.
             marks.append(np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).tobytes())
-            keys.append(band_keys(signature(s, bands * rows), bands) if len(s) else None)
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-            names=["id", "n", "mark", "keys"])
+            sig = signature(s, bands * rows) if len(s) else None
+            keys.append(None if sig is None else band_keys(sig, bands))
+            sketches.append(None if sig is None else sketch(sig))
+        lists = [pa.array(x, pa.list_(pa.int64())) for x in (keys, sketches)]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), *lists],
+                                          names=["id", "n", "mark", "keys", "sketch"])
     return fn
 
 
@@ -78,9 +105,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     spark = pairs.sparkSession
     kind = dict(pairs.dtypes)["a"]
-    text_of = lambda side: texts.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text"))
-    both = pairs.join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "a_text", "b_text")
+
+    def text_of(side: str) -> DataFrame:
+        own = likely_in(texts, pairs.select(F.col(side).alias("id")).distinct(), "id")
+        return own.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text"))
+
     with batch_limits(spark):
+        both = pairs.join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "a_text", "b_text")
         return staged(arrow_map(both, _linked(words, percent), f"a {kind}, b {kind}"), "near-links")
 
 
@@ -121,7 +152,8 @@ def near_duplicates(
     each other is avoided without losing a link: in turns, each document is compared with
     those it shares most buckets with among the buckets' hubs, which are members of
     their largest known components; what still stands outside is then compared with
-    every member of its buckets. Sets whose sizes rule out a link are never compared.
+    every member of its buckets. Texts are read only for pairs whose sizes and signatures
+    allow a link.
 
     Null and empty texts, and texts of white space, have no shingles and link to
     nothing. Rows that repeat an id are one document, whose text is the greatest of
@@ -132,13 +164,15 @@ def near_duplicates(
     kind = dict(texts.dtypes)["id"]
     with batch_limits(spark):
         signs = staged(arrow_map(texts, _signatures(words, bands, rows),
-                                 f"id {kind}, n long, mark binary, keys array<long>"), "near-signatures")
+                                 f"id {kind}, n long, mark binary, keys array<long>, sketch array<long>"), "near-signatures")
     if signs.groupBy("id").count().where("count > 1").limit(1).count():
         one = texts.groupBy("id").agg(F.max("text").alias("text"))
         return near_duplicates(staged(one, "near-texts"), "id", "text", words, percent, bands, rows).withColumnRenamed("id", id_col)
 
     # Documents with equal sets are one class, shown by its smallest id.
     classes = staged(signs.where("n > 0").groupBy("mark", "n").agg(F.min("id").alias("rep")), "near-classes")
+    sketch_of = lambda end, name: signs.select(F.col("id").alias(end), F.col("sketch").alias(name))
+    close = _close("sketch", "other_sketch", bands * rows, percent)
     firsts = signs.select("id", "n", "keys").join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
     slots = firsts.select("id", "n", F.explode("keys").alias("key"))
     shared = slots.groupBy("key").count().where("count > 1").select("key")
@@ -164,16 +198,18 @@ def near_duplicates(
         if not still:
             break
         inside = placed.join(largest.select("key", "main"), "key")
-        outside = inside.where("component != main")
+        outside = inside.where("component != main").join(sketch_of("id", "sketch"), "id")
         final = turn and (still <= 2 * total or turn > 1 and still > 0.8 * last_open)
         if final:
-            other = placed.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("b_component"))
-            pairs = outside.join(other, "key").where("component != b_component").where(alike("m"))
+            other = inside.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("b_component"))
+            other = other.join(sketch_of("b", "other_sketch"), "b")
+            pairs = outside.join(other, "key").where("component != b_component").where(alike("m")).where(close)
             pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
         else:
             hub = inside.where("component = main").groupBy("key").agg(
                 F.min_by(F.struct(F.col("id").alias("b"), F.col("n").alias("m")), F.xxhash64("id", F.lit(turn))).alias("hub"))
-            met = outside.join(hub.select("key", "hub.*"), "key").where(alike("m")).groupBy("id", "b").count()
+            hub = hub.select("key", "hub.*").join(sketch_of("b", "other_sketch"), "b")
+            met = outside.join(hub, "key").where(alike("m")).where(close).groupBy("id", "b").count()
             # A document meets at most one hub per band; with each turn it is compared with one more.
             best = F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False), 1, turn + 1)
             before = asked.toDF("id", "b").union(asked.select("b", "a"))
@@ -192,7 +228,7 @@ def near_duplicates(
         groups = groups.join(whole, "component", "left").select("id", F.coalesce("whole", "component").alias("component"))
     of_class = classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
         "mark", "n", F.coalesce("component", "rep").alias("component"))
-    found = signs.drop("keys").join(of_class, ["mark", "n"], "left")
+    found = signs.drop("keys", "sketch").join(of_class, ["mark", "n"], "left")
     component = F.coalesce("component", "id")
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
                         (F.col("id") == component).alias("kept"))

@@ -69,3 +69,20 @@ def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(300)] + [(500, 400), (400, 400), (None, 3), (7, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "x long, y long")).collect()))
     assert got == {i: 0 for i in range(301)} | {400: 400, 500: 400}
+
+
+def test_sketches_keep_links_and_drop_half_alike_pairs(spark):
+    import numpy as np
+
+    from eventide.llm.near_dedup import _close, signature, sketch
+
+    rng, rows = np.random.default_rng(5), []
+    for alike in (50, 60, 80):
+        for _ in range(300):
+            n = int(rng.integers(50, 400))
+            shared = 2 * n * alike // (100 + alike) + 1  # so that the similarity is at least ``alike``
+            pool = rng.integers(0, 1 << 63, 2 * n).astype(np.uint64)
+            rows.append((alike, *(sketch(signature(s, 300)).tolist() for s in (pool[:n], np.concatenate([pool[:shared], pool[n:2 * n - shared]])))))
+    pairs = spark.createDataFrame(rows, "alike int, a array<long>, b array<long>")
+    passed = dict(pairs.where(_close("a", "b", 300, 80)).groupBy("alike").count().collect())
+    assert passed[80] == 300 and passed.get(50, 0) == 0 and passed.get(60, 0) < 30
