@@ -20,7 +20,9 @@ CIRCLE = 1 << 22
 #: A pair at similarity 0.8 shares no band once in four million times.
 BANDS, ROWS = 50, 6
 #: Bits of each signature coordinate that are compared before any text is read.
-PLANES = 4
+PLANES = 2
+#: Megabytes of text that a task takes up at once.
+BATCH_MB = 4
 
 
 @lru_cache(maxsize=1)
@@ -110,7 +112,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
         own = likely_in(texts, pairs.select(F.col(side).alias("id")).distinct(), "id")
         return own.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text"))
 
-    with batch_limits(spark):
+    with batch_limits(spark, BATCH_MB):
         both = pairs.join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "a_text", "b_text")
         return staged(arrow_map(both, _linked(words, percent), f"a {kind}, b {kind}"), "near-links")
 
@@ -162,7 +164,7 @@ def near_duplicates(
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = dict(texts.dtypes)["id"]
-    with batch_limits(spark):
+    with batch_limits(spark, BATCH_MB):
         signs = staged(arrow_map(texts, _signatures(words, bands, rows),
                                  f"id {kind}, n long, mark binary, keys array<long>, sketch array<long>"), "near-signatures")
     if signs.groupBy("id").count().where("count > 1").limit(1).count():
@@ -197,12 +199,12 @@ def near_duplicates(
         still = largest.agg(F.sum(F.col("out") * F.col("all"))).first()[0] or 0
         if not still:
             break
-        inside = placed.join(largest.select("key", "main"), "key")
-        outside = inside.where("component != main").join(sketch_of("id", "sketch"), "id")
+        inside = placed.join(largest.select("key", "main"), "key").join(sketch_of("id", "sketch"), "id")
+        outside = inside.where("component != main")
         final = turn and (still <= 2 * total or turn > 1 and still > 0.8 * last_open)
         if final:
-            other = inside.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("b_component"))
-            other = other.join(sketch_of("b", "other_sketch"), "b")
+            other = inside.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("b_component"),
+                                  F.col("sketch").alias("other_sketch"))
             pairs = outside.join(other, "key").where("component != b_component").where(alike("m")).where(close)
             pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
         else:

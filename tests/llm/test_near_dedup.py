@@ -85,4 +85,4 @@ def test_sketches_keep_links_and_drop_half_alike_pairs(spark):
             rows.append((alike, *(sketch(signature(s, 300)).tolist() for s in (pool[:n], np.concatenate([pool[:shared], pool[n:2 * n - shared]])))))
     pairs = spark.createDataFrame(rows, "alike int, a array<long>, b array<long>")
     passed = dict(pairs.where(_close("a", "b", 300, 80)).groupBy("alike").count().collect())
-    assert passed[80] == 300 and passed.get(50, 0) == 0 and passed.get(60, 0) < 30
+    assert passed[80] == 300 and passed.get(50, 0) == 0 and passed.get(60, 0) < 60
