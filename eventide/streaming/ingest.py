@@ -49,9 +49,9 @@ def ingest_pages_stream(spark: SparkSession, pages_path: str, store: S.EventStor
                         checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
     """Load landed pages into ``store`` as a stream, exactly once.
 
-    Each trigger is one store batch numbered by the stream's own batch id: the rows go
-    in first and the page log rows last, both overwriting that batch's folders, so a
-    trigger replayed after a restart rewrites the same batch instead of adding to it.
+    Each trigger is one store batch numbered by the stream's own batch id. Its rows and page
+    log appear together, and a trigger replayed after a restart finds its batch stored
+    and changes nothing, or runs anew if it had not come that far.
     A trigger's events are checked against the store as it stands, so an id is never
     appended twice however late a copy lands.
     """

@@ -197,3 +197,14 @@ def test_snapshot_agrees_with_its_parts(spark, tables):
             assert s.rate_ema == last[run][1].ema and s.eta_seconds == last[run][1].eta_seconds
     chunk_rates = progress.chunk_throughput_ema(spark, tables).collect()
     assert len(chunk_rates) == len(rates)
+
+
+def test_time_range_of_feed_and_store(spark, tables):
+    times = {event_id: [] for _, _, event_id, *_ in brute.valid_events(tables)}
+    for _, _, event_id, ts, _ in brute.valid_events(tables):
+        times[event_id].append(ts)
+    stored = pq.read_table(f"{tables}/event_store.parquet", columns=["timestamp_ms"]).column(0).to_pylist()
+    every = [ts for own in times.values() for ts in own]
+    assert {tuple(r) for r in landing.discover_time_range(spark, tables).collect()} == {
+        ("feed", min(every), max(every), len(times)),
+        ("store", min(stored), max(stored), len(brute.stored_ids(tables)))}
