@@ -22,6 +22,8 @@ BUCKETS = 1 << 22
 #: Most rated documents that a fit reads; those with the smallest hashes of their ids.
 TRAIN_ROWS = 20_000
 EPOCHS, RATE, SHRINK = 150, 0.05, 1e-4
+#: Feature entries that a sum takes up at once.
+PART = 1 << 19
 #: Features in fewer than one of so many rated documents get no weight.
 RARE = 500
 
@@ -94,17 +96,21 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, top: int) -> OrdinalModel:
     none = np.zeros(0, np.int64)
     if len(np.unique(grades)) < 2:
         return OrdinalModel(none, none.astype(np.float32), cuts)
-    flat, owner = np.concatenate(rows), np.repeat(at, [len(r) for r in rows])
-    common = np.bincount(flat, minlength=BUCKETS) >= max(2, n / RARE)
-    flat, owner = flat[common[flat]], owner[common[flat]]
-    numbers, flat = np.unique(flat, return_inverse=True)
-    size = len(numbers)
+    flat, owner = np.concatenate(rows).astype(np.int32, copy=False), np.repeat(at.astype(np.int32), [len(r) for r in rows])
+    # Sums go over the features in parts, which keeps what they take small.
+    parts = lambda: (slice(i, i + PART) for i in range(0, len(flat), PART))
+    common = sum(np.bincount(flat[p], minlength=BUCKETS) for p in parts()) >= max(2, n / RARE)
+    kept = common[flat]
+    flat, owner, numbers = flat[kept], owner[kept], np.flatnonzero(common)
+    place = np.zeros(BUCKETS, np.int32)
+    place[numbers] = np.arange(len(numbers))
+    flat, size = place[flat], len(numbers)
     # The parameters: the weights, the first threshold, and the logarithms of the gaps.
     theta = np.concatenate([np.zeros(size), cuts[:1], np.log(np.maximum(np.diff(cuts), 0.1))])
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, EPOCHS + 1):
         cuts = _thresholds(theta[size], theta[size + 1:])
-        score = np.bincount(owner, theta[flat], n)
+        score = sum((np.bincount(owner[p], theta[flat[p]], n) for p in parts()), np.zeros(n))
         tails = np.hstack([np.ones((n, 1)), _sigmoid(score[:, None] - cuts), np.zeros((n, 1))])
         above, below = tails[at, grades], tails[at, grades + 1]
         chance = np.maximum(above - below, 1e-9)
@@ -113,7 +119,8 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, top: int) -> OrdinalModel:
         slope[at, grades + 1] += below * (1 - below) / chance
         by_cut = np.cumsum(slope.sum(0)[1:-1][::-1])[::-1]  # a cut moves those after it
         by_cut[1:] *= np.exp(theta[size + 1:])
-        up = np.concatenate([np.bincount(flat, (1 - above - below)[owner], size), by_cut]) / n
+        error = 1 - above - below
+        up = np.concatenate([sum((np.bincount(flat[p], error[owner[p]], size) for p in parts()), np.zeros(size)), by_cut]) / n
         up[:size] -= SHRINK * theta[:size]
         mean, square = 0.9 * mean + 0.1 * up, 0.99 * square + 0.01 * up ** 2
         theta += RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
@@ -142,7 +149,7 @@ def train_quality(docs: DataFrame, ratings: DataFrame, top: int, id_col: str = "
         grades, rows = [], []
         for b in batches:
             grades.append(b.column(0).to_numpy())
-            rows += [np.asarray(x, np.int64) for x in b.column(1).to_numpy(zero_copy_only=False)]
+            rows += list(b.column(1).to_numpy(zero_copy_only=False))
         model = fit(rows, np.concatenate([np.zeros(0, np.int64), *grades]).astype(np.int64), top)
         yield pa.RecordBatch.from_arrays(
             [pa.array([x.tobytes()]) for x in (model.numbers.astype(np.int64), model.weights, model.thresholds)], names=["n", "w", "t"])
