@@ -20,6 +20,8 @@ from eventide.llm.words import mix
 
 #: Tokens in a sequence, and sequences in a shard (32 MB of two-byte tokens).
 SEQUENCE, PER_SHARD = 2048, 8192
+#: Megabytes of text that a task encodes at once.
+BATCH_MB = 8
 _TURNS = 4
 
 
@@ -94,7 +96,7 @@ def write_shards(docs: DataFrame, ranks: bytes, folder: str, key: int = 0, lengt
         total = sum(len(b) + int(encode(b.column(1), shared.value, count_only=True)[1].sum()) for b in batches)
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [-(-total // length)]})
 
-    with batch_limits(spark):
+    with batch_limits(spark, BATCH_MB):
         counts = dict(texts.mapInArrow(count, "part long, n long").where("n > 0").collect())  # a row for each partition
         firsts, total = {}, 0
         for part in sorted(counts):
