@@ -25,6 +25,10 @@ END = np.uint64(0)
 DISCOUNT = 0.75
 #: Text bytes for each part of the trie.
 PART_BYTES = 32 << 20
+#: Bits that tell the contexts of one and of two words apart within a part. Counts of single
+#: words must be exact; a pair of words that was never seen is taken for a seen one about once
+#: in 100,000 times.
+KEY_BITS = (54, 38)
 _H32, _ODD = np.uint64(32), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,6 +52,22 @@ def _part(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
 
+def _key(hashes: np.ndarray, bits: int, level: int) -> np.ndarray:
+    """The bits of a context's hash below those that name its part."""
+    return (hashes << np.uint64(bits)) >> np.uint64(64 - KEY_BITS[level])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed with the bytes of equal weight side by side, so leading zeros cost nothing."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type, size: int) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    flat = np.frombuffer(pa.decompress(data, size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(flat.reshape(width, size).T).view(kind).reshape(-1)
+
+
 def _grouped(context: np.ndarray, word: np.ndarray, count: np.ndarray | None) -> tuple[np.ndarray, ...]:
     """Distinct contexts in order, how many words follow each, and those words' marks
     (the upper half of their hashes) with counts."""
@@ -88,8 +108,8 @@ def _counted(bits: int):
             for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
                 if a < b:
                     own = slice(at[a], at[b])
-                    steps = np.diff(contexts[a:b], prepend=END)  # smaller numbers, so fewer bytes
-                    rows.append(((level << bits) + part, *(pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (
+                    steps = np.diff(_key(contexts[a:b], bits, level), prepend=END)  # smaller numbers, so fewer bytes
+                    rows.append(((level << bits) + part, *map(_packed, (
                         steps, follow[a:b].astype(np.uint32), words[own], counts[own].astype(np.uint32))), int(b - a), int(at[b] - at[a])))
         columns = list(zip(*rows)) if rows else [[] for _ in range(7)]
         kinds = [pa.int32(), *[pa.binary()] * 4, pa.int64(), pa.int64()]
@@ -134,8 +154,9 @@ def train(docs: DataFrame, folder: str, text_col: str = "text", part_bytes: int
     them as tries to the new ``folder``.
 
     A part of the trie holds the contexts whose hashes start alike: their hashes and
-    the pointers to their successors as Elias-Fano sequences, their counts, and for each
-    successor its mark and a probability in one byte. The number of parts follows the
+    the pointers to their successors as Elias-Fano sequences, and for each successor its
+    mark and a probability in one byte. Single words also have their counts; pairs have, in
+    one byte, the share that they leave to words not seen after them. The number of parts follows the
     size of the texts, so a task builds a part of much the same size however large the
     corpus is. Words are counted within each batch before they are sent.
     Null texts count as empty; an empty text is one end token.
@@ -149,8 +170,8 @@ def train(docs: DataFrame, folder: str, text_col: str = "text", part_bytes: int
         pieces, part = [], None
         for batch in batches:
             for part, c, f, w, k, n, m in zip(*(x.to_pylist() for x in batch.columns)):
-                read = lambda data, kind, size: np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, "zstd"), kind)
-                pieces.append((np.repeat(np.cumsum(read(c, np.uint64, n)), read(f, np.uint32, n)), read(w, np.uint32, m), read(k, np.uint32, m)))
+                contexts = np.repeat(np.cumsum(_unpacked(c, np.uint64, n)), _unpacked(f, np.uint32, n))
+                pieces.append((contexts, _unpacked(w, np.uint32, m), _unpacked(k, np.uint32, m)))
         if part is None:
             return
         context, word, count = (np.concatenate(x) for x in zip(*pieces))
@@ -159,11 +180,9 @@ def train(docs: DataFrame, folder: str, text_col: str = "text", part_bytes: int
         pointers = np.concatenate([[0], np.cumsum(follow)])
         totals = np.add.reduceat(counts, pointers[:-1])
         chance = (counts - DISCOUNT) / np.repeat(totals, follow)
-        # The leading bits are the same within a part; the lower half of what is left goes
-        # beyond what tells words apart.
-        keys = EliasFano.of(_key(contexts, bits))
-        _save(folder, part, [*keys.arrays, *EliasFano.of(pointers).arrays, totals, words, _code(chance)])
         single = part < 1 << bits  # contexts of one word are the words themselves
+        seen = totals if single else _code(DISCOUNT * follow / totals, 16)
+        _save(folder, part, [*EliasFano.of(contexts).arrays, *EliasFano.of(pointers).arrays, seen, words, _code(chance, 8)])
         yield pa.RecordBatch.from_pydict({"tokens": [int(totals.sum()) * single], "words": [len(contexts) * single]})
 
     with batch_limits(spark, 32):
@@ -173,39 +192,39 @@ def train(docs: DataFrame, folder: str, text_col: str = "text", part_bytes: int
     return Model(folder, bits, tokens or 0, words or 0)
 
 
-def _key(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The 54 bits of a hash below those that name its part."""
-    return (hashes << np.uint64(bits)) >> np.uint64(10)
-
-
-def _code(chance: np.ndarray) -> np.ndarray:
-    """A probability as eighths of a halving, in one byte."""
-    return np.clip(np.rint(-8 * np.log2(chance)), 0, 255).astype(np.uint8)
+def _code(chance: np.ndarray, steps: int) -> np.ndarray:
+    """A probability in one byte, as halvings in so many steps each."""
+    return np.clip(np.rint(-steps * np.log2(chance)), 0, 255).astype(np.uint8)
 
 
-_CHANCES = 2.0 ** (-np.arange(256) / 8)
+_CHANCES, _LEFT = 2.0 ** (-np.arange(256) / 8), 2.0 ** (-np.arange(256) / 16)
 
 
 def _known(model: Model, level: int, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For distinct contexts in order: their counts and where their successors start and end
-    within their trie parts; then where each part's contexts begin."""
+    """For distinct contexts in order: their counts (1 for known pairs), the share they leave to
+    other words, and where their successors start and end within their trie parts; then where
+    each part's contexts begin."""
     seen, start, end = (np.zeros(len(contexts), np.int64) for _ in range(3))
+    left = np.ones(len(contexts))
     edges = np.searchsorted(_part(contexts, model.bits), np.arange((1 << model.bits) + 1))
     for part in np.flatnonzero(np.diff(edges)):
         own = slice(edges[part], edges[part + 1])
         if (trie := _load(model.folder, (level << model.bits) + int(part))) is not None:
-            at = trie[0].find(_key(contexts[own], model.bits))
+            at = trie[0].find(_key(contexts[own], model.bits, level))
             ok = np.flatnonzero(at >= 0)
-            seen[own][ok], start[own][ok], end[own][ok] = trie[2][at[ok]], trie[1].at(at[ok]), trie[1].at(at[ok] + 1)
-    return seen, start, end, edges
+            at = at[ok]
+            start[own][ok], end[own][ok] = trie[1].at(at), trie[1].at(at + 1)
+            seen[own][ok] = 1 if level else trie[2][at]
+            left[own][ok] = _LEFT[trie[2][at]] if level else DISCOUNT * (end[own][ok] - start[own][ok]) / trie[2][at]
+    return seen, left, start, end, edges
 
 
 def _after(model: Model, level: int, known: tuple[np.ndarray, ...], before: np.ndarray, marks: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """The chance of each token after its context, the one at ``before`` in ``known``;
     ``shorter`` has the chances by a shorter context."""
-    seen, start, end, edges = known
+    _, left, start, end, edges = known
     # What the context leaves to words that did not follow it, shared as by the shorter one.
-    chance = np.where(seen > 0, DISCOUNT * (end - start) / np.maximum(seen, 1), 1.0)[before] * shorter
+    chance = left[before] * shorter
     order = np.argsort(before, kind="stable")
     cuts = np.searchsorted(before[order], edges)
     for part in np.flatnonzero(np.diff(cuts)):
