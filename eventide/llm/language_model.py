@@ -71,15 +71,19 @@ def _unpacked(data: bytes, kind: type, size: int) -> np.ndarray:
 def _grouped(context: np.ndarray, word: np.ndarray, count: np.ndarray | None) -> tuple[np.ndarray, ...]:
     """Distinct contexts in order, how many words follow each, and those words' marks
     (the upper half of their hashes) with counts."""
-    contexts, rank = np.unique(context, return_inverse=True)
-    key = (rank.astype(np.uint64) << _H32) | word
+    order = np.argsort(context)
+    context = context[order]
+    first = np.diff(context, prepend=~context[:1]) != 0
+    contexts = context[first]
+    key = (np.cumsum(first, dtype=np.uint64) - np.uint64(1) << _H32) | word[order]
     if count is None:
-        key, total = np.unique(key, return_counts=True)
+        key.sort()
     else:
-        order = np.argsort(key)
-        key = key[order]
-        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
-        key, total = key[first], np.add.reduceat(count[order], first) if len(key) else count
+        within = np.argsort(key)
+        key, count = key[within], count[order[within]]
+    start = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+    total = np.diff(start, append=len(key)) if count is None else np.add.reduceat(count, start) if len(key) else count
+    key = key[start]
     follow = np.bincount((key >> _H32).astype(np.int64), minlength=len(contexts))
     return contexts, follow, key.astype(np.uint32), total
 
