@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.license_texts import SENTENCES
-from eventide.llm.patterns import GAP, WORD, once, places
+from eventide.llm.patterns import GAP, WORD, once, places, word_total
 
 
 class Rule(NamedTuple):
@@ -40,7 +40,7 @@ BASE_RULES = (
 NAMES = (
     ("0bsd", "bsd", r"(?:zero-clause bsd|0bsd)"),
     ("afl-3.0", "academic", r"academic free license"),
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license"),
+    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?:,? (?:version |v)3(?:\.0)?)?"),
     ("apache-1.1", "apache", r"apache(?: software)? license,? (?:version |v)?1\.1"),
     ("apache-2.0", "apache", r"apache(?: software)? license,? (?:version |v)?2(?:\.0)?"),
     ("apsl-2.0", "apple", r"apple public source license"),
@@ -138,24 +138,43 @@ def find_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None, text_col
 
     def matches_of(rule: Column) -> Column:
         return F.transform(places(text, rule["regex"]), lambda p: F.struct(
-            p["start"], p["end"], _words(F.substring(text, F.lit(1), p["start"])).alias("word"), rule["label"], rule["priority"], rule["sure"]))
+            p["start"], p["end"], p["word"], rule["label"], rule["priority"], rule["sure"]))
+
+    ranks = F.array(*[F.lit(p) for p in sorted({0, *(r.priority for r in rules)})])
 
     def remaining(all_: Column) -> Column:
-        inside = lambda m, o: (o["start"] <= m["start"]) & (o["end"] >= m["end"]) & (
-            (o["priority"] > m["priority"]) | ((o["priority"] == m["priority"]) & (o["end"] - o["start"] > m["end"] - m["start"])))
-        return F.filter(all_, lambda m: ~F.exists(all_, lambda o: inside(m, o)))
+        """Labels and highest confidence of the matches that lie inside no stronger one.
+
+        Whatever a match lies inside comes before it by start, then by falling end and
+        priority. So one pass is enough that keeps, for each priority, how far matches
+        reach: ``now``, and ``before`` without those at the very place of the last match.
+        """
+        none = F.transform(ranks, lambda _: F.lit(-1))
+        start = F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("end"), none.alias("before"), none.alias("now"),
+                         F.expr("cast(array() as array<string>)").alias("label"), F.lit(0.0).cast("double").alias("sure"))
+
+        def step(done: Column, m: Column) -> Column:
+            rank = F.array_position(ranks, m["priority"]).cast("int")
+            moved = (m["start"] != done["start"]) | (m["end"] != done["end"])
+            return once(F.when(moved, done["now"]).otherwise(done["before"]), lambda before: once(
+                (F.get(before, rank - 1) >= m["end"]) | F.exists(F.slice(done["now"], rank + 1, F.size(ranks)), lambda end: end >= m["end"]),
+                lambda hidden: F.struct(
+                    m["start"], m["end"], before.alias("before"),
+                    F.transform(done["now"], lambda end, i: F.when(i == rank - 1, F.greatest(end, m["end"])).otherwise(end)).alias("now"),
+                    F.when(hidden, done["label"]).otherwise(F.array_union(done["label"], F.array(m["label"]))).alias("label"),
+                    F.when(hidden, done["sure"]).otherwise(F.greatest(done["sure"], m["sure"])).alias("sure"))))
+
+        ordered = F.array_sort(F.transform(all_, lambda m: F.struct(
+            m["start"], (-m["end"]).alias("back"), (-m["priority"]).alias("low"), m["end"], m["priority"], m["label"], m["sure"])))
+        return F.aggregate(ordered, start, step, lambda done: F.struct(done["label"], done["sure"]))
 
     told = once(F.lower(text), lambda low: F.array_compact(F.array(*[F.when(F.contains(low, F.lit(w)), F.lit(w)) for w in keywords])))
     matches = once(told, lambda had: F.array_sort(F.flatten(F.transform(
         F.filter(table, lambda r: F.forall(r["keywords"], lambda w: F.array_contains(had, w))), matches_of))))
     both = once(matches, lambda all_: F.struct(all_.alias("matches"), remaining(all_).alias("left")))
-    found = docs.drop("n_words", "matches", "labels", "score").withColumns({"_found": both, "n_words": _words(text)})
+    found = docs.drop("n_words", "matches", "labels", "score").withColumns({"_found": both, "n_words": word_total(text)})
     return found.withColumns({
         "matches": F.col("_found.matches"),
-        "labels": F.array_sort(F.array_distinct(F.col("_found.left.label"))),
-        "score": F.coalesce(F.array_max(F.col("_found.left.sure")), F.lit(0.0)),
+        "labels": F.array_sort(F.col("_found.left.label")),
+        "score": F.col("_found.left.sure"),
     }).drop("_found")
-
-
-def _words(text: Column) -> Column:
-    return F.size(F.regexp_extract_all(text, F.lit(f"{WORD}+"), F.lit(0))).cast("long")

@@ -8,7 +8,7 @@ from re import _parser
 import pytest
 
 from eventide.llm.jobs import license_statements
-from eventide.llm.licenses import catalogue, find_licenses
+from eventide.llm.licenses import Rule, catalogue, find_licenses
 from tests.conftest import data_dir
 
 PHRASES = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
@@ -88,3 +88,15 @@ def test_containment_and_priority(spark):
     assert got == [([], 0), ([], 0), (["mit"], 0.95), (["gpl-3.0"], 1.0), (["gpl-3.0", "isc"], 0.95), (["mit"], 0.7),
                    (["lgpl"], 0.7), ([], 0), (["reserved"], 0.6)]
     assert labels(spark) == []
+
+
+def test_many_matches_in_one_text(spark):
+    # Made up for the test; each match begins within a word.
+    docs = spark.createDataFrame([("ab c " * 100000,)], "text string")
+    row = find_licenses(docs, [Rule("x", ["b c"], "b c", 1, 0.5), Rule("y", ["b"], "b", 0, 0.9), Rule("z", ["b c"], "b c", 1, 0.6)]).first()
+    assert (row.n_words, row.labels, row.score) == (200000, ["x", "z"], 0.6)
+    assert [(m.start, m.end, m.word) for m in row.matches if m.label == "x"] == [(5 * i + 1, 5 * i + 4, 2 * i + 1) for i in range(100000)]
+
+
+def test_a_version_belongs_to_the_whole_name(spark):
+    assert labels(spark, "GNU Affero General Public License, version 3") == [(["agpl-3.0"], 0.7)]
