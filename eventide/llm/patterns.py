@@ -56,10 +56,11 @@ def places(text: Column, regex: Column | str, group: int = 0) -> Column:
                                   F.expr(f"cast(array() as array<{kind}>)").alias("found"))
 
     def step(done: Column, turn: Column) -> Column:
-        return once(_after(done["here"], turn["0"]), lambda begin: once(_after(begin, turn["1"]), lambda end: F.struct(
-            end.alias("here"),
-            F.when(turn["1"].isNull(), done["found"]).otherwise(F.array_append(done["found"], F.struct(
-                begin["at"].alias("start"), end["at"].alias("end"), begin["words"].alias("word"), turn["2"].alias("value")))).alias("found"))))
+        # The text after the last match is not measured.
+        return F.when(turn["1"].isNull(), done).otherwise(
+            once(_after(done["here"], turn["0"]), lambda begin: once(_after(begin, turn["1"]), lambda end: F.struct(
+                end.alias("here"), F.array_append(done["found"], F.struct(
+                    begin["at"].alias("start"), end["at"].alias("end"), begin["words"].alias("word"), turn["2"].alias("value"))).alias("found")))))
 
     def blocks(all_: Column) -> Column:
         size = F.abs(F.size(all_))
