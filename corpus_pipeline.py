@@ -6,7 +6,10 @@ with the same columns; the last writes the shards and returns where each sequenc
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide import session
 from eventide.llm import jobs
@@ -15,9 +18,24 @@ from eventide.llm.near_dedup import near_duplicates
 from eventide.operators.sizing import broadcast_if_small
 
 
+#: Columns of documents that the stages read.
+READ = {"doc_id", "text", "source", "lang"}
+
+
+def kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The documents that meet ``condition`` on the columns that ``judge`` adds.
+
+    Columns that no stage reads have other names meanwhile, so they may be called like an
+    added one.
+    """
+    names = {c: c if c in READ else f"_kept{k}" for k, c in enumerate(docs.columns)}
+    judged = judge(docs.toDF(*names.values())).where(condition)
+    return judged.select(*[F.col(name).alias(c) for c, name in names.items()])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that are likelier good than fair or toxic."""
-    return jobs.graded(spark, docs, tables).where("accepted").select(docs.columns)
+    return kept(docs, lambda some: jobs.graded(spark, some, tables), "accepted")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -32,12 +50,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
-    return benchmark_overlaps(docs, benchmark).where("size(items) = 0").select(docs.columns)
+    return kept(docs, lambda some: benchmark_overlaps(some, benchmark), "size(items) = 0")
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """A sample with smoother shares of sources and languages."""
-    return jobs.mixed(docs).where("sampled").select(docs.columns)
+    return kept(docs, jobs.mixed, "sampled")
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

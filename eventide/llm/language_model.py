@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide import session
 from eventide.llm.elias_fano import EliasFano, successor
 from eventide.llm.shards import _files
-from eventide.llm.stage import arrow_map, batch_limits, staged
+from eventide.llm.stage import arrow_map, batch_limits, qualified, staged
 from eventide.llm.words import mix, portions, word_hashes
 
 #: Stands after each text's words, and before its first one as their context.
@@ -166,6 +166,7 @@ def train(docs: DataFrame, folder: str, text_col: str = "text", part_bytes: int
     Null texts count as empty; an empty text is one end token.
     """
     spark = docs.sparkSession
+    folder = qualified(spark, folder)
     texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, int(np.ceil(np.log2(max(1, size / part_bytes)))))

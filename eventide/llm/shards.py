@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide import session
-from eventide.llm.stage import batch_limits, staged
+from eventide.llm.stage import batch_limits, qualified, staged
 from eventide.llm.tokens import encode
 from eventide.llm.words import mix
 
@@ -86,6 +86,7 @@ def write_shards(docs: DataFrame, ranks: bytes, folder: str, key: int = 0, lengt
     """
     spark = docs.sparkSession
     session.ship_package(spark)
+    folder = qualified(spark, folder)
     shared = spark.sparkContext.broadcast(ranks)
     end = max((int(line.split()[1]) for line in ranks.splitlines() if line.strip()), default=-1) + 1
     width = 2 if end < 1 << 16 else 4
