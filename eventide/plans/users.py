@@ -6,12 +6,15 @@ events in one task: events are first reduced within short stretches of time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide import session
 from eventide.functions import json as J
 from eventide.operators import ordered
+from eventide.operators.funnel import funnel
 from eventide.operators.visits import visits
 from eventide.sources import landed
 
@@ -55,6 +58,14 @@ def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("users") / F.col("cohort_users")).alias("share"))
 
 
+def conversion_funnel(spark: SparkSession, tables_dir: str, steps: Sequence[str] = ("page_view", "add_to_cart", "purchase"),
+                      window_days: int = 7) -> DataFrame:
+    """Per day of entry: how many users go through ``steps`` in order within ``window_days``."""
+    day = F.floor(F.col("timestamp_ms") / DAY_MS)
+    events = _events(spark, tables_dir, type="$.type").where(day.between(FIRST_DAY, LAST_DAY))
+    return funnel(events, steps, window_days * DAY_MS).withColumn("day", F.date_from_unix_date(F.col("day").cast("int")))
+
+
 def revenue_by_search(spark: SparkSession, tables_dir: str, window_hours: int = 24) -> DataFrame:
     """Purchases and revenue per search phrase and currency.
 

@@ -85,41 +85,44 @@ def progress_log_stream(spark: SparkSession, log_path: str, out: str, checkpoint
                         files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
     """Keep per-chunk progress current while the commit log grows.
 
-    Replayed log rows are dropped by a stateful ``dropDuplicates`` on batch_id, which
-    remembers batch ids across triggers and restarts. Each trigger appends its new log
-    rows to ``out/log`` (by chunk) and rewrites the progress of the chunks it touched into a new
-    snapshot ``out/progress/epoch=N``, carrying the other chunks over from the snapshot
-    before. The latest epoch is the current progress table.
+    A log row counts once for its batch_id, and once for its page if no earlier row of
+    the chunk named that page. Both are kinds of keys that one ``dropDuplicates`` remembers
+    across triggers and restarts, so a trigger handles new rows only: it reduces them to a
+    partial state per chunk and merges that with the state after the trigger before,
+    however long the log is. Each trigger writes a snapshot ``out/epoch=N``;
+    the newest complete one is the current progress table.
     """
     session.prepare(spark)
-    stream = (
-        spark.readStream.schema(COMMIT_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_path(log_path)).dropDuplicates(["batch_id"])
-    )
-    keys = ["run_id", "chunk_id"]
+    log = spark.readStream.schema(COMMIT_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(stream_path(log_path))
+    page = F.struct("run_id", "chunk_id", "page_seq")
+    no_page, no_batch = F.lit(None).cast("struct<run_id:string,chunk_id:int,page_seq:bigint>"), F.lit(None).cast("long")
+    keys = F.array(F.struct(F.col("batch_id").alias("batch"), no_page.alias("page")),
+                   F.struct(no_batch.alias("batch"), page.alias("page")))
+    stream = log.withColumn("_key", F.explode(keys)).dropDuplicates(["_key"])
 
     def update(batch: DataFrame, epoch: int) -> None:
-        # The accumulated log is partitioned by chunk, so recomputing the chunks this
-        # trigger touched reads only their folders (dynamic partition pruning).
-        batch.write.mode("overwrite").partitionBy(*keys).parquet(f"{out}/log/epoch={epoch}")
-        all_log = spark.read.schema(COMMIT_LOG_SCHEMA + ", epoch long").parquet(f"{out}/log")
-        touched = all_log.where(F.col("epoch") == epoch).select(*keys).distinct()
-        fresh = G.chunk_progress(all_log.join(touched, keys, "left_semi"))
-        previous = latest_progress(spark, out, before=epoch)
-        carried = fresh if previous is None else previous.join(touched, keys, "left_anti").unionByName(fresh)
-        carried.write.mode("overwrite").parquet(f"{out}/progress/epoch={epoch}")
-
-    _run(stream.writeStream.foreachBatch(update), checkpoint)
-
-
-def latest_progress(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    """The newest progress snapshot written by ``progress_log_stream`` (None if none)."""
-    if not S._exists(spark, f"{out}/progress"):
-        return None
-    snaps = spark.read.parquet(f"{out}/progress")
-    if before is not None:
-        snaps = snaps.where(F.col("epoch") < before)
-    last = snaps.agg(F.max("epoch")).first()[0]
-    if last is None:
-        return None
-    return snaps.where(F.col("epoch") == last).drop("epoch")
+        done = _epochs(spark, out)
+        if epoch in done:
+            return
+        state = G.chunk_state(batch, commit=F.col("_key.page").isNull(), page=F.col("_key.page").isNotNull())
+        if done:
+            before = spark.read.schema(state.schema).parquet(f"{out}/epoch={max(done)}")
+            state = G.merged_state(before.unionByName(state))
+        state.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+
+    with session.conf_scope(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}):
+        _run(stream.writeStream.foreachBatch(update), checkpoint)
+
+
+def _epochs(spark: SparkSession, out: str) -> list[int]:
+    """Triggers whose snapshots below ``out`` are complete."""
+    names = [name for name in S._listed(spark, out) if name.startswith("epoch=")]
+    # Only the newest can be incomplete.
+    found = sorted(int(name.split("=")[1]) for name in names)
+    return found if not found or S._exists(spark, f"{out}/epoch={found[-1]}/_SUCCESS") else found[:-1]
+
+
+def latest_progress(spark: SparkSession, out: str) -> DataFrame | None:
+    """The newest progress table written by ``progress_log_stream`` (None if none)."""
+    done = _epochs(spark, out)
+    return G.state_progress(spark.read.parquet(f"{out}/epoch={done[-1]}")) if done else None

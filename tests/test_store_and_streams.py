@@ -1,5 +1,6 @@
 """Event store commits, stream restarts and agreement between batch and stream loads."""
 
+import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -119,6 +120,24 @@ def test_progress_stream_equals_batch_progress(spark):
     assert_same(got, expected.collect(), expected.columns)
 
 
+def test_progress_stream_reads_only_new_rows_and_survives_a_broken_trigger(spark):
+    tables = data_dir("odd")
+    table = pq.read_table(f"{tables}/commit_log.parquet")
+    folder, work = fresh("log-"), fresh("progress-")
+    run = lambda: ingest.progress_log_stream(spark, folder, f"{work}/out", f"{work}/ck")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{folder}/a.parquet")
+    run()
+    os.remove(f"{folder}/a.parquet")  # what was counted is not read again
+    pq.write_table(table.slice(half - 50), f"{folder}/b.parquet")  # 50 rows come once more
+    run()
+    expected = progress.chunk_progress(spark, tables)
+    assert_same(ingest.latest_progress(spark, f"{work}/out"), expected.collect(), expected.columns)
+    # A snapshot that broke off is not read.
+    os.makedirs(f"{work}/out/epoch=99")
+    assert_same(ingest.latest_progress(spark, f"{work}/out"), expected.collect(), expected.columns)
+
+
 def test_checkpoint_merge_is_idempotent(spark):
     tables = data_dir("odd")
     merged = progress.checkpoint_upsert(spark, tables)
