@@ -121,7 +121,7 @@ def apply_loads(store: EventStore, pages: DataFrame, loads: DataFrame) -> int:
     committed_at run in the order of (committed_at, load_id), each over the distinct pages
     fetched in its window, also ones that an earlier load took. A load's rows, page log and
     rejects are written under its load_id and appear together. Loads that the store already
-    has change nothing.
+    has change nothing, and withdrawn pages are skipped.
     """
     spark = store.spark
     # A row for each load, as in the store's own list of batches.
@@ -132,7 +132,7 @@ def apply_loads(store: EventStore, pages: DataFrame, loads: DataFrame) -> int:
         return 0
     turns = spark.createDataFrame([(i, *r) for i, r in enumerate(due)], ["turn", "batch_id", *times]).withColumns(
         {t: F.timestamp_micros(t) for t in times})
-    judged, items = judge_pages(pages, store.folder("stage"))
+    judged, items = judge_pages(store.sound(pages), store.folder("stage"))
     taken = store.folder("stage")
     in_windows(judged.select("page_id", "fetched_at"), turns).select("page_id", "turn", "batch_id", "committed_at").write.parquet(taken)
     taken = spark.read.schema("page_id long, turn long, batch_id long, committed_at timestamp").parquet(taken)

@@ -19,6 +19,7 @@ from eventide.operators import ordered
 from eventide.operators import pages as P
 from eventide.operators import replay as R
 from eventide.operators import store as S
+from eventide.operators import withdraw as W
 from eventide.operators.sizing import broadcast_if_small
 from eventide.sources import landed
 
@@ -102,6 +103,20 @@ def compact_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.base_rows().select(*S.STORE_COLUMNS, F.lit(None).cast("long").alias("load_id")).unionByName(appended)
 
 
+def withdraw_pages(spark: SparkSession, tables_dir: str, bad_from: str = "2026-02-01T11:05:00Z",
+                   bad_until: str = "2026-02-01T11:10:00Z") -> DataFrame:
+    """Load all landed pages, then take those fetched in ``[bad_from, bad_until)`` back out.
+
+    Returns the events that lost their row, or got that of a sound page. The store
+    then holds what a load without the faulty pages gives.
+    """
+    store, pages = _store_for(spark, tables_dir, "withdraw_pages"), landed.feed_pages(spark, tables_dir)
+    S.load_pages(store, pages, store.next_batch_id())
+    low, high = (F.lit(dt.datetime.fromisoformat(at.replace("Z", "+00:00"))) for at in (bad_from, bad_until))
+    faulty = pages.where((F.col("fetched_at") >= low) & (F.col("fetched_at") < high))
+    return W.withdraw_pages(store, pages, faulty).select("event_id", "action", "page_id", "pos", "timestamp_ms")
+
+
 def append_events(spark: SparkSession, tables_dir: str, batch_run: str = DEFAULT_BATCH_RUN) -> DataFrame:
     """Append one run's valid landed events (no range filter) to the event store.
 
