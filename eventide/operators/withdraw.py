@@ -47,7 +47,8 @@ def withdraw_pages(store: S.EventStore, pages: DataFrame, faulty: DataFrame) ->
             new = changed.select("event_id", "action", F.col("timestamp_ms").alias("new_ts"), F.col("payload").alias("new_payload"))
             replaced = F.col("action").isNotNull()
             part = {**part, "data": store.folder("data")}
-            rows.join(broadcast_if_small(new), "event_id", "left").where("action is null or action = 'replaced'").select(
+            # The changes carry payloads, so Spark decides by their bytes whether to broadcast them.
+            rows.join(new, "event_id", "left").where("action is null or action = 'replaced'").select(
                 "event_id", F.when(replaced, F.col("new_ts")).otherwise(F.col("timestamp_ms")).alias("timestamp_ms"),
                 F.when(replaced, F.col("new_payload")).otherwise(F.col("payload")).alias("payload"),
                 "ingested_at", "batch_id").write.parquet(part["data"])
