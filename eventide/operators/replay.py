@@ -74,7 +74,7 @@ def judge_pages(pages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     judged = F.when(usable, F.transform("items", item)).otherwise(
         F.array().cast("array<struct<pos:int,reason:string,raw:string,event_id:string,timestamp_ms:bigint>>"))
     rows = norm.withColumn("_items", judged).select(*PAGE_FIELDS, F.explode(F.concat(F.array(page), items)).alias("_r"))
-    rows.select(*PAGE_FIELDS, "_r.*").write.partitionBy("kind").parquet(path)
+    rows.select(*PAGE_FIELDS, "_r.*").write.option("compression", "zstd").partitionBy("kind").parquet(path)
     staged = pages.sparkSession.read.schema(JUDGED_SCHEMA).parquet(path)
     return staged.where("kind = 'page'"), staged.where("kind = 'item'")
 
@@ -140,7 +140,7 @@ def apply_loads(store: EventStore, pages: DataFrame, loads: DataFrame) -> int:
     kept = items.where("reason is null").select("event_id", *D.ARRIVAL).join(taken.select("page_id", "turn"), "page_id")
     settled, runner = store.folder("stage"), kept.sparkSession
     with session.conf_scope(runner, session.id_filter_conf(runner, items.count())):
-        settle(kept, store.ids()).write.parquet(settled)
+        settle(kept, store.ids()).write.option("compression", "zstd").parquet(settled)
     settled = spark.read.schema("turn long, event_id string, won_page long, won_pos int, inserted boolean").parquet(settled)
 
     stored = settled.where("inserted").select("turn", F.col("won_page").alias("page_id"), F.col("won_pos").alias("pos"))
@@ -158,7 +158,7 @@ def apply_loads(store: EventStore, pages: DataFrame, loads: DataFrame) -> int:
     folders = {}
     for table, df in tables.items():
         folder = store.folder(table)
-        df.withColumn("load", F.col("batch_id")).hint("rebalance", "load").write.partitionBy("load").parquet(folder)
+        df.withColumn("load", F.col("batch_id")).hint("rebalance", "load").write.option("compression", "zstd").partitionBy("load").parquet(folder)
         folders |= {(table, name): f"{folder}/{name}" for name in _listed(spark, folder)}
     store.publish([*store.parts(), *[
         {"batches": [[r.load_id, r.load_id]], **{t: folders.get((t, f"load={r.load_id}")) for t in tables}} for r in due]])
