@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
 from eventide.llm.near_dedup import near_duplicates
@@ -86,3 +87,41 @@ def test_sketches_keep_links_and_drop_half_alike_pairs(spark):
     pairs = spark.createDataFrame(rows, "alike int, a array<long>, b array<long>")
     passed = dict(pairs.where(_close("a", "b", 300, 80)).groupBy("alike").count().collect())
     assert passed[80] == 300 and passed.get(50, 0) == 0 and passed.get(60, 0) < 60
+
+
+def test_texts_are_read_for_few_pairs_of_a_large_group_of_looser_copies(spark, monkeypatch):
+    from random import Random
+
+    from eventide.llm import near_dedup
+
+    # Made up for the test: copies of one text that are some 70% alike, and two closer ones.
+    rng, base, rows = Random(3), [f"w{i}" for i in range(301)], []
+    for i in range(60):
+        changed = {k: f"x{i}_{k}" for k in rng.sample(range(301), 13)}
+        rows.append((i, " ".join(changed.get(k, word) for k, word in enumerate(base))))
+    rows += [(100 + i, f"{rows[i][1]} and more") for i in (7, 30)]
+    read, confirmed = [], near_dedup._confirmed
+
+    def counted(pairs, *rest):
+        read.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    got = {tuple(r) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2).collect()}
+    assert got == expected(rows)
+    assert sum(read) < 200  # of 1891
+
+
+def test_parities_keep_every_link(spark):
+    import numpy as np
+
+    from eventide.llm.near_dedup import _overlap, parities
+
+    rng, rows = np.random.default_rng(5), []
+    for n in (1, 2, 9, 90, 900, 9000):
+        for _ in range(50):
+            pool = rng.integers(0, 1 << 63, 2 * n).astype(np.uint64)
+            shared = -(-8 * n // 9)  # the fewest that two sets of n share at a similarity of 0.8
+            rows.append((2 * n, parities(pool[:n]).tolist(), parities(np.concatenate([pool[:shared], pool[n:2 * n - shared]])).tolist()))
+    pairs = spark.createDataFrame(rows, "n long, a array<long>, b array<long>")
+    assert pairs.where(_overlap("a", "b", F.col("n"), 80)).count() == len(rows)
