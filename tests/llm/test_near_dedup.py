@@ -125,3 +125,14 @@ def test_parities_keep_every_link(spark):
             rows.append((2 * n, parities(pool[:n]).tolist(), parities(np.concatenate([pool[:shared], pool[n:2 * n - shared]])).tolist()))
     pairs = spark.createDataFrame(rows, "n long, a array<long>, b array<long>")
     assert pairs.where(_overlap("a", "b", F.col("n"), 80)).count() == len(rows)
+
+
+def test_a_pair_that_shares_many_buckets_is_compared_once(spark):
+    from eventide.llm.near_dedup import _meetings
+
+    # Documents 1 and 2 are one component, the main one of every bucket; 3 and 4 stand outside.
+    groups, buckets = {1: 1, 2: 1, 3: 3, 4: 4}, {-7: (1, 2, 3, 4), 5: (1, 2, 3, 4), 6: (1, 2, 3), 9: (3, 4, 1), 11: (2, 4)}
+    inside = spark.createDataFrame([(key << 40, i, groups[i], 1) for key, ids in buckets.items() for i in ids], "key long, id long, component long, main long")
+    known = spark.createDataFrame([(i, 10) for i in groups], "id long, n long")
+    pairs = _meetings(inside, known, known.toDF("b", "m"), F.col("n") == F.col("m"))
+    assert sorted(map(tuple, pairs.collect())) == [(3, 1), (3, 2), (4, 1), (4, 2), (4, 3)]
